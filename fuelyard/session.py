@@ -17,12 +17,11 @@ def shared_root(spark: SparkSession) -> str:
     Written tables and checkpoints go there, because on a cluster every executor must see them. When
     the session has no such folder (a local run or a test), one is created and set on the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="fuelyard-")
         log.warning("spark.checkpoint.dir is unset; using %s for this session", root)
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
