@@ -560,22 +560,6 @@ SELECT feed, year_month, uf, product,
 FROM o GROUP BY 1, 2, 3, 4
 """
 
-CHECK_ANOMALIES_SQL = f"""
-WITH {CLEAN_RECORDS_CTE},
-v AS (SELECT * FROM cur WHERE volume IS NOT NULL),
-q AS (
-  SELECT feed, uf, product,
-         quantile_cont(volume, 0.25) AS q1, quantile_cont(volume, 0.75) AS q3
-  FROM v GROUP BY 1, 2, 3
-)
-SELECT 'anomalies' AS check_name, v.feed || '|' || v.uf || '|' || v.product AS subject,
-       CAST(count(*) AS BIGINT) AS evaluated,
-       CAST(count(*) FILTER (WHERE v.volume < q1 - 1.5 * (q3 - q1) OR v.volume > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS failed,
-       count(*) FILTER (WHERE v.volume < q1 - 1.5 * (q3 - q1) OR v.volume > q3 + 1.5 * (q3 - q1)) = 0 AS passed
-FROM v JOIN q USING (feed, uf, product)
-GROUP BY 1, 2
-"""
-
 FEED_COVERAGE_SQL = f"""
 WITH r AS (
   SELECT r.delivery_id,
@@ -635,3 +619,74 @@ SELECT uf,
        count(DISTINCT region) = 1 AS consistent
 FROM p GROUP BY uf
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Estimates
+
+
+def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct raw sale keys per feed over its successful downloads, from a HyperLogLog
+    sketch (relative standard deviation ``rsd``), with the exact row count."""
+    from fuelyard.operators.sales import successful_records
+    from fuelyard.operators.sketches import approx_distinct
+
+    r = successful_records(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir))
+    return r.groupBy("feed").agg(
+        approx_distinct(["ano", "mes", "unidade_da_federacao", "produto"], rsd).alias("n_keys_approx"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of monthly state volumes per feed and product."""
+    from fuelyard.operators.sketches import group_quantiles
+
+    q = group_quantiles(current_sales_of(spark, tables_dir), "volume", ["feed", "product"], [0.5, 0.9, 0.99])
+    return q.select("feed", "product", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
+
+KEY_VERSION_HISTORY_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+o AS (
+  SELECT *, lag(volume) OVER w AS pv, lag(delivery_id) OVER w AS pd
+  FROM dk WINDOW w AS (PARTITION BY feed, year_month, uf, product ORDER BY published_at, delivery_id)
+),
+s AS (SELECT *, CASE WHEN pd IS NULL OR pv IS DISTINCT FROM volume THEN 1 ELSE 0 END AS starts FROM o),
+v AS (
+  SELECT *, sum(starts) OVER (PARTITION BY feed, year_month, uf, product ORDER BY published_at, delivery_id
+                              ROWS UNBOUNDED PRECEDING) AS version
+  FROM s
+)
+SELECT feed, year_month, uf, product, CAST(version AS INTEGER) AS version, volume, published_at AS valid_from,
+       lead(published_at) OVER k AS valid_to, lead(published_at) OVER k IS NULL AS is_current, delivery_id
+FROM v WHERE starts = 1
+WINDOW k AS (PARTITION BY feed, year_month, uf, product ORDER BY version)
+"""
+
+DELIVERY_DIFF_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+ok AS (
+  SELECT delivery_id, feed, lag(delivery_id) OVER (PARTITION BY feed ORDER BY published_at, delivery_id) AS previous_id
+  FROM feed_deliveries WHERE http_status = 200
+),
+pairs AS (SELECT * FROM ok WHERE previous_id IS NOT NULL),
+sides AS (
+  SELECT p.delivery_id AS did, 'cur' AS side, d.feed, d.year_month, d.uf, d.product, d.volume
+  FROM pairs p JOIN dk d ON d.delivery_id = p.delivery_id
+  UNION ALL
+  SELECT p.delivery_id AS did, 'prev' AS side, d.feed, d.year_month, d.uf, d.product, d.volume
+  FROM pairs p JOIN dk d ON d.delivery_id = p.previous_id
+),
+k AS (
+  SELECT did, bool_or(side = 'cur') AS in_cur, bool_or(side = 'prev') AS in_prev,
+         max(volume) FILTER (WHERE side = 'cur') AS cv, max(volume) FILTER (WHERE side = 'prev') AS pv
+  FROM sides GROUP BY did, feed, year_month, uf, product
+)
+SELECT p.delivery_id, p.feed, p.previous_id,
+       CAST(count(*) FILTER (WHERE in_cur AND NOT in_prev) AS BIGINT) AS n_new,
+       CAST(count(*) FILTER (WHERE in_prev AND NOT in_cur) AS BIGINT) AS n_dropped,
+       CAST(count(*) FILTER (WHERE in_cur AND in_prev AND cv IS DISTINCT FROM pv) AS BIGINT) AS n_changed,
+       CAST(count(*) FILTER (WHERE in_cur AND in_prev AND cv IS NOT DISTINCT FROM pv) AS BIGINT) AS n_same
+FROM pairs p LEFT JOIN k ON k.did = p.delivery_id
+GROUP BY p.delivery_id, p.feed, p.previous_id
+"""

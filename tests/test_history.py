@@ -21,6 +21,8 @@ CASES = [
     (history.seasonal_profile, history.SEASONAL_PROFILE_SQL),
     (history.diesel_double_count_check, history.DIESEL_DOUBLE_COUNT_CHECK_SQL),
     (history.revision_history, history.REVISION_HISTORY_SQL),
+    (history.key_version_history, history.KEY_VERSION_HISTORY_SQL),
+    (history.delivery_diff, history.DELIVERY_DIFF_SQL),
     (history.feed_coverage, history.FEED_COVERAGE_SQL),
     (history.dedupe_repeated_records, history.DEDUPE_REPEATED_RECORDS_SQL),
     (history.unicode_canonical_names, history.UNICODE_CANONICAL_NAMES_SQL),
@@ -38,3 +40,39 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_mojibake_report_finds_misdecoded_states(spark, tmp_path):
+    from datetime import datetime
+
+    # Made-up records: one download whose state names were UTF-8 bytes read as ISO-8859-1.
+    garbled = "SÃO BENTO".encode("utf-8").decode("latin-1")
+    records = spark.createDataFrame(
+        [(1, 1, garbled), (1, 2, "CAMPINA REAL"), (1, 3, garbled + "  "), (2, 1, "SÃO BENTO"), (2, 2, None)],
+        "delivery_id bigint, line_no int, unidade_da_federacao string",
+    )
+    records.write.parquet(str(tmp_path / "feed_records.parquet"))
+    rows = history.mojibake_report(spark, str(tmp_path)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.delivery_id, r.n_rows, r.n_garbled) == (1, 3, 2)
+    assert r.sample == garbled and r.repaired == "SÃO BENTO"
+
+
+def test_header_drift_flags(spark, tmp_path):
+    # Made-up download log rows with the header variants the publisher is known to send.
+    rows = [
+        (1, "oil", "ANO;MÊS;GRANDE REGIÃO;UNIDADE DA FEDERAÇÃO;PRODUTO;VENDAS"),
+        (2, "oil", "\ufeffANO;MÊS;PRODUTO;GRANDE REGIÃO;UNIDADE DA FEDERAÇÃO;VENDAS"),
+        (3, "oil", "ANO; MÊS;GRANDE REGIÃO;UNIDADE DA FEDERAÇÃO;PRODUTO;Vendas (m³)"),
+        (4, "oil", "ANO;ME\u0302S;GRANDE REGIÃO;UNIDADE DA FEDERAÇÃO;PRODUTO;vendas"),
+        (5, "oil", "ANO;MES;mes;;PRODUTO;VENDAS"),
+    ]
+    df = spark.createDataFrame(rows, "delivery_id bigint, feed string, header_line string")
+    df.write.parquet(str(tmp_path / "feed_deliveries.parquet"))
+    out = {r.delivery_id: r for r in deliveries.header_drift_report(spark, str(tmp_path)).collect()}
+    assert (out[1].same_set, out[1].same_order, out[1].collision) == (True, True, False)
+    assert (out[2].same_set, out[2].same_order) == (True, False) and out[2].names[0] == "ANO"
+    assert out[3].names[1] == "_MES" and out[3].names[5] == "Vendas_(m3)" and not out[3].same_set
+    assert out[4].names[1] == "MES" and out[4].same_order
+    assert out[5].collision and not out[5].same_set
