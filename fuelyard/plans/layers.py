@@ -208,8 +208,11 @@ def gold_rows(silver: DataFrame) -> DataFrame:
 
 def load_silver(spark: SparkSession, layout: Layout, as_of: str | datetime, volume: str = "decimal_comma",
                 feeds: list[str] | None = None) -> DataFrame:
-    """All bronze tables of a layout to its silver table (replacing earlier content)."""
-    feeds = feeds or list(FEEDS)
+    """The bronze tables of a layout to its silver table (replacing earlier content). Feeds without
+    a bronze table yet are left out."""
+    feeds = [f for f in (feeds or list(FEEDS)) if table_exists(spark, layout.path("bronze", f))]
+    if not feeds:
+        raise ValueError(f"no bronze table under {layout.path('bronze')}")
     tables = {f: scan_table(spark, layout.path("bronze", f), layout.fmt) for f in feeds}
     path = layout.path("silver")
     write_table(silver_rows(tables, as_of, volume), path, layout.partition_by, layout.fmt)
@@ -509,3 +512,161 @@ def scan_typed_with_na_tokens(spark: SparkSession, tables_dir: str) -> DataFrame
     from fuelyard.sources.landed import typed_with_na_tokens
 
     return typed_with_na_tokens(landed_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_MONTHS = "['JAN','FEV','MAR','ABR','MAI','JUN','JUL','AGO','SET','OUT','NOV','DEZ']"
+_DEC = r"'[+-]?([0-9]+|[1-9][0-9]{0,2}(\.[0-9]{3})+)(,[0-9]+)?'"
+_COMMA_VOLUME = (
+    f"CASE WHEN regexp_full_match(trim(VENDAS), {_DEC}) "
+    "THEN CAST(replace(replace(trim(VENDAS), '.', ''), ',', '.') AS DOUBLE) END"
+)
+_COMMA_DECIMAL = (
+    f"CASE WHEN regexp_full_match(trim(VENDAS), {_DEC}) "
+    "THEN CAST(replace(replace(trim(VENDAS), '.', ''), ',', '.') AS DECIMAL(38,6)) END"
+)
+_STRIPPED_VOLUME = "TRY_CAST(regexp_replace(VENDAS, '[^A-Z0-9_]', '', 'g') AS DOUBLE)"
+_FIELDS = "ANO, MES, GRANDE_REGIAO, UNIDADE_DA_FEDERACAO, PRODUTO, VENDAS"
+_KEY_MATCH = " AND ".join(f"{{a}}.{k} IS NOT DISTINCT FROM {{b}}.{k}" for k in SALE_KEY)
+
+
+def _silver_sql(volume: str) -> str:
+    return f"""
+WITH u AS (
+  SELECT {_FIELDS}, load_date FROM bronze_oil
+  UNION ALL
+  SELECT {_FIELDS}, load_date FROM bronze_diesel
+)
+SELECT ANO AS year, MES AS month_br_pattern, GRANDE_REGIAO AS grande_regiao, UNIDADE_DA_FEDERACAO AS uf,
+       PRODUTO AS product, VENDAS AS vendas, TIMESTAMPTZ '2022-06-04 12:00:00+00' AS created_at, load_date,
+       coalesce(lpad(CAST(list_position({_MONTHS}, MES) AS VARCHAR), 2, '0'), 'MONTH-NOT-RECOGNIZED') AS flagged_month,
+       CASE WHEN regexp_full_match(ANO, '[0-9]{{4}}') AND coalesce(list_position({_MONTHS}, MES), 0) > 0
+            THEN make_date(CAST(ANO AS INTEGER), list_position({_MONTHS}, MES), 1) END AS year_month,
+       {volume} AS volume, 'm3' AS unit
+FROM u
+"""
+
+
+LOAD_SILVER_SQL = _silver_sql(_COMMA_VOLUME)
+
+SILVER_PARITY_VOLUMES_SQL = _silver_sql(_STRIPPED_VOLUME)
+
+LOAD_GOLD_SQL = f"""
+WITH s AS ({LOAD_SILVER_SQL})
+SELECT strftime(year_month, '%Y-%m') AS year_month, uf, product, unit, volume, created_at, load_date FROM s
+"""
+
+ANNUAL_SALES_SQL = f"""
+WITH g AS ({LOAD_GOLD_SQL})
+SELECT CAST(substr(year_month, 1, 4) AS INTEGER) AS year, uf, product, unit,
+       CAST(sum(CAST(volume AS DECIMAL(38,6))) AS DOUBLE) AS volume, CAST(count(*) AS BIGINT) AS n_rows
+FROM g GROUP BY 1, 2, 3, 4
+"""
+
+UNION_FEEDS_TAGGED_SQL = f"""
+SELECT {_FIELDS}, created_at, load_date, 'oil' AS feed FROM bronze_oil
+UNION ALL
+SELECT {_FIELDS}, created_at, load_date, 'diesel' AS feed FROM bronze_diesel
+"""
+
+PARSER_DIFFERENCE_SUMMARY_SQL = f"""
+WITH v AS (
+  SELECT feed, {_STRIPPED_VOLUME} AS s, {_COMMA_VOLUME} AS c FROM ({UNION_FEEDS_TAGGED_SQL})
+)
+SELECT feed, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE s IS NOT DISTINCT FROM c) AS BIGINT) AS n_equal,
+       CAST(count(*) FILTER (WHERE s IS NOT NULL AND c IS NULL) AS BIGINT) AS n_only_stripped,
+       CAST(count(*) FILTER (WHERE s IS NULL AND c IS NOT NULL) AS BIGINT) AS n_only_comma,
+       CAST(count(*) FILTER (WHERE s IS NOT NULL AND c IS NOT NULL AND s <> c) AS BIGINT) AS n_differ,
+       CAST(sum(CAST(s AS DECIMAL(38,6))) AS DOUBLE) AS sum_stripped,
+       CAST(sum(CAST(c AS DECIMAL(38,6))) AS DOUBLE) AS sum_comma
+FROM v GROUP BY feed
+"""
+
+_SOURCE_CTE = f"""
+newest AS (
+  SELECT feed, arg_max(delivery_id, (downloaded_at, delivery_id)) AS did
+  FROM feed_deliveries WHERE http_status = 200 GROUP BY feed
+),
+src AS (
+  SELECT DISTINCT n.feed,
+         nullif(trim(r.ano), '') AS ANO, nullif(trim(r.mes), '') AS MES,
+         nullif(trim(r.grande_regiao), '') AS GRANDE_REGIAO,
+         nullif(trim(r.unidade_da_federacao), '') AS UNIDADE_DA_FEDERACAO,
+         nullif(trim(r.produto), '') AS PRODUTO, nullif(trim(r.vendas), '') AS VENDAS
+  FROM feed_records r JOIN newest n ON r.delivery_id = n.did
+),
+conflicted AS (
+  SELECT DISTINCT feed FROM (SELECT feed FROM src GROUP BY feed, ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO HAVING count(*) > 1)
+),
+ok_src AS (SELECT * FROM src WHERE feed NOT IN (SELECT feed FROM conflicted)),
+tgt AS (
+  SELECT 'oil' AS feed, {_FIELDS}, created_at, load_date FROM bronze_oil
+  UNION ALL
+  SELECT 'diesel' AS feed, {_FIELDS}, created_at, load_date FROM bronze_diesel
+)"""
+
+LOAD_BRONZE_SQL = f"""
+WITH {_SOURCE_CTE},
+upd AS (
+  SELECT t.feed,
+         {", ".join(f"CASE WHEN s.feed IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" for c in FEED_FIELDS)},
+         CASE WHEN s.feed IS NOT NULL THEN '2022-06-04 12:00:00.000' ELSE t.created_at END AS created_at,
+         CASE WHEN s.feed IS NOT NULL THEN DATE '2022-06-04' ELSE t.load_date END AS load_date
+  FROM tgt t LEFT JOIN ok_src s ON s.feed = t.feed AND {_KEY_MATCH.format(a="s", b="t")}
+),
+ins AS (
+  SELECT s.feed, {", ".join(f"s.{c}" for c in FEED_FIELDS)}, '2022-06-04 12:00:00.000' AS created_at,
+         DATE '2022-06-04' AS load_date
+  FROM ok_src s
+  WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE t.feed = s.feed AND {_KEY_MATCH.format(a="t", b="s")})
+)
+SELECT * FROM upd UNION ALL SELECT * FROM ins
+"""
+
+UPSERT_PLAIN_SQL = f"""
+WITH {_SOURCE_CTE},
+o AS (SELECT * FROM src WHERE feed = 'oil'),
+t AS (SELECT {_FIELDS}, created_at, load_date FROM bronze_oil),
+upd AS (
+  SELECT {", ".join(f"CASE WHEN o.feed IS NOT NULL THEN o.{c} ELSE t.{c} END AS {c}" for c in FEED_FIELDS)},
+         CASE WHEN o.feed IS NOT NULL THEN '2022-06-04 12:00:00.000' ELSE t.created_at END AS created_at,
+         CASE WHEN o.feed IS NOT NULL THEN DATE '2022-06-04' ELSE t.load_date END AS load_date
+  FROM t LEFT JOIN o ON {" AND ".join(f"o.{k} = t.{k}" for k in SALE_KEY)}
+),
+ins AS (
+  SELECT {", ".join(f"o.{c}" for c in FEED_FIELDS)}, '2022-06-04 12:00:00.000' AS created_at, DATE '2022-06-04' AS load_date
+  FROM o WHERE NOT EXISTS (SELECT 1 FROM t WHERE {" AND ".join(f"o.{k} = t.{k}" for k in SALE_KEY)})
+),
+refused AS (
+  SELECT 1 FROM (SELECT ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO FROM o GROUP BY ALL HAVING count(*) > 1) d
+  JOIN t ON {" AND ".join(f"d.{k} = t.{k}" for k in SALE_KEY)}
+)
+SELECT * FROM (SELECT * FROM upd UNION ALL SELECT * FROM ins) WHERE NOT EXISTS (SELECT 1 FROM refused)
+"""
+
+CHECK_CONSISTENCY_SQL = f"""
+WITH merged AS ({LOAD_BRONZE_SQL}),
+{_SOURCE_CTE.replace("newest AS", "newest2 AS").replace("JOIN newest n", "JOIN newest2 n").replace("src AS", "src2 AS").replace("FROM src ", "FROM src2 ").replace("FROM src)", "FROM src2)").replace("conflicted AS", "conflicted2 AS").replace("SELECT feed FROM conflicted)", "SELECT feed FROM conflicted2)").replace("ok_src AS", "ok_src2 AS").replace("tgt AS", "tgt2 AS")},
+l AS (
+  SELECT feed, ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO, count(*) AS n, sum({_COMMA_DECIMAL}) AS v
+  FROM src2 GROUP BY ALL
+),
+r AS (
+  SELECT feed, ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO, count(*) AS n, sum({_COMMA_DECIMAL}) AS v
+  FROM merged WHERE load_date = DATE '2022-06-04' GROUP BY ALL
+),
+j AS (
+  SELECT coalesce(l.feed, r.feed) AS feed,
+         l.n IS NULL OR r.n IS NULL OR l.n <> r.n OR l.v IS DISTINCT FROM r.v AS bad
+  FROM l FULL OUTER JOIN r ON l.feed = r.feed AND {_KEY_MATCH.format(a="l", b="r")}
+)
+SELECT 'consistency' AS check_name, f.feed AS subject,
+       CAST(count(j.feed) AS BIGINT) AS evaluated,
+       CAST(count(*) FILTER (WHERE j.bad) AS BIGINT) AS failed,
+       count(*) FILTER (WHERE j.bad) = 0 AS passed
+FROM (VALUES ('oil'), ('diesel')) f(feed) LEFT JOIN j ON j.feed = f.feed
+GROUP BY f.feed
+"""
