@@ -109,7 +109,8 @@ def month_start(col: Column | str) -> Column:
 
 
 def nfc(col: Column | str) -> Column:
-    """Unicode NFC form, computed in the JVM by ICU4J (shipped with Spark)."""
+    """Unicode NFC form, computed in the JVM by ICU4J (shipped with Spark); ICU returns text that is
+    already in NFC after a quick check, so the common case costs one scan of the characters."""
     c = _col(col)
     return F.when(c.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)))
 

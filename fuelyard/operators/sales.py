@@ -62,6 +62,29 @@ def clean_sales(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return usable(clean_sale_columns(successful_records(records, deliveries).select(*cols)))
 
 
+RAW_KEY = ["feed", "ano", "mes", "unidade_da_federacao", "produto"]
+
+
+def current_sales_from_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``current_values`` computed in two aggregation levels.
+
+    Every download repeats the history, so the same raw key recurs once per download. The first
+    level keeps, per raw key (feed, ano, mes, state and product text as sent), its winning row;
+    it combines map-side and shrinks the data by the number of downloads before anything crosses
+    the network. Only those winners are cleaned (Unicode normalization, month and number parsing)
+    and reduced again per cleaned key. The winner of a cleaned key is the best of its raw keys'
+    winners, so the result equals ``current_values(clean_sales(...))``.
+    """
+    r = successful_records(records, deliveries)
+    per_raw = r.groupBy(*RAW_KEY).agg(
+        F.max(F.struct("published_at", "delivery_id", "line_no", "vendas", "grande_regiao")).alias("w")
+    )
+    flat = per_raw.select(
+        *RAW_KEY, "w.published_at", "w.delivery_id", "w.line_no", "w.vendas", "w.grande_regiao"
+    )
+    return current_values(usable(clean_sale_columns(flat)))
+
+
 def current_values(clean: DataFrame) -> DataFrame:
     """One row per sale key: the row of the latest published delivery (tie: larger delivery_id),
     within it the largest line_no. A NULL winning volume stays NULL; older values do not fill in."""

@@ -23,7 +23,7 @@ from fuelyard.operators.sales import (
     SALE_KEY,
     clean_sale_columns,
     clean_sales,
-    current_values,
+    current_sales_from_records,
     delivery_key_values,
 )
 from fuelyard.operators.timeseries import (
@@ -46,7 +46,7 @@ def _dec(c: str | Column) -> Column:
 
 
 def current_sales_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_values(clean_sales(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir)))
+    return current_sales_from_records(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir))
 
 
 def current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,8 +14,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an under-split scan over the cluster's cores.
+
+    A large table stored as a few big row groups is read by as many tasks as it has row groups, which
+    can leave most cores idle for the row-level work that follows. Only then are its rows dealt out
+    round-robin to ``defaultParallelism`` partitions; a scan already split at least that finely (any
+    large table on a cluster) is returned untouched, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "feed_records")
+    """The download records, spread over the cores when the scan is under-split."""
+    return spread(read_table(spark, base_dir, "feed_records"))
 
 
 def feed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
