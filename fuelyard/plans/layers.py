@@ -121,29 +121,46 @@ def source_conflicts(batch: DataFrame, keys: list[str]) -> bool:
 
 
 def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout, as_of: str | datetime,
-                keys: list[str] | None = None) -> FeedLoad:
+                keys: list[str] | None = None, initial: DataFrame | None = None) -> FeedLoad:
     """Merges a batch of feed rows into the feed's bronze table by sale key, NULL equal to NULL.
 
     Revised rows are updated, new keys inserted once, nothing is deleted; every merged row gets the
     batch's created_at and load_date. A batch that repeats a key with different values fails the
-    feed and leaves its table as it was. The table is created when it does not exist yet.
+    feed and leaves its table as it was. The table is created when it does not exist yet; when the
+    layout has no table but ``initial`` holds the feed's earlier bronze rows (kept elsewhere), the
+    merge starts from those and writes its result into the layout.
     """
     keys = list(keys or FEEDS[feed].keys)
     path = layout.path("bronze", feed)
     exists = table_exists(spark, path)
-    target = scan_table(spark, path, layout.fmt) if exists else None
+    target = scan_table(spark, path, layout.fmt) if exists else initial
     check_keys(keys, rows, *([target] if target is not None else []))
     batch = merge_source(rows)
     if source_conflicts(batch, keys):
         log.warning("bronze %s: the batch repeats a key with different values; table left unchanged", feed)
-        return FeedLoad(feed, "failed", "batch repeats a key with different values", target)
+        return FeedLoad(feed, "failed", "batch repeats a key with different values", keep_bronze(spark, feed, layout, initial))
     created_at, load_date = stamp_values(as_of)
     stamped = batch.withColumns({"created_at": F.lit(created_at), "load_date": F.lit(load_date)})
     if target is None:
         write_table(stamped, path, layout.partition_by, layout.fmt)
         return FeedLoad(feed, "created", "", scan_table(spark, path, layout.fmt))
+    target = target.select(*BRONZE_SCHEMA.names)
     merged = upsert(target, stamped.select(*target.columns), keys, null_safe=True, check=False)
-    return FeedLoad(feed, "merged", "", replace_table(spark, merged, path, layout.partition_by, layout.fmt))
+    if exists:
+        return FeedLoad(feed, "merged", "", replace_table(spark, merged, path, layout.partition_by, layout.fmt))
+    write_table(merged, path, layout.partition_by, layout.fmt)
+    return FeedLoad(feed, "merged", "", scan_table(spark, path, layout.fmt))
+
+
+def keep_bronze(spark: SparkSession, feed: str, layout: Layout, initial: DataFrame | None) -> DataFrame | None:
+    """The feed's bronze table as it stands, placing ``initial`` in the layout if it has none yet."""
+    path = layout.path("bronze", feed)
+    if table_exists(spark, path):
+        return scan_table(spark, path, layout.fmt)
+    if initial is None:
+        return None
+    write_table(initial.select(*BRONZE_SCHEMA.names), path, layout.partition_by, layout.fmt)
+    return scan_table(spark, path, layout.fmt)
 
 
 def newest_delivery_rows(records: DataFrame, deliveries: DataFrame, feed: str) -> DataFrame:
@@ -159,11 +176,9 @@ def newest_delivery_rows(records: DataFrame, deliveries: DataFrame, feed: str) -
     return rows.select(*[trim_to_null(F.col(n.lower())).alias(n) for n in FEED_FIELDS])
 
 
-def seed_bronze(spark: SparkSession, tables_dir: str, layout: Layout) -> None:
-    """Places the bronze tables of a data folder in a layout, as earlier loads left them."""
-    for feed in FEEDS:
-        write_table(bronze(spark, tables_dir, feed).select(*BRONZE_SCHEMA.names), layout.path("bronze", feed),
-                    layout.partition_by, layout.fmt)
+def _given_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The bronze tables of a data folder, as earlier loads left them."""
+    return {feed: bronze(spark, tables_dir, feed) for feed in FEEDS}
 
 
 # ---------------------------------------------------------------------------------------------
@@ -247,24 +262,27 @@ def newest_file_per_feed(files: DataFrame, rank: int = 1) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, files: DataFrame, layout: Layout, as_of: str | datetime,
-                       feeds: list[str] | None = None) -> RefreshResult:
+                       feeds: list[str] | None = None, initial: Mapping[str, DataFrame] | None = None) -> RefreshResult:
     """Staging, bronze, silver and gold for every feed, from the given landed files.
 
     Each feed's accepted staging rows are merged into its bronze table; a feed whose file was
-    rejected or whose batch conflicts keeps its bronze rows, which still reach gold. Rerunning with
-    the same files and ``as_of`` leaves every table as it was.
+    rejected or whose batch conflicts keeps its bronze rows, which still reach gold. ``initial``
+    gives earlier bronze rows for feeds whose table is not in the layout yet. Rerunning with the
+    same files and ``as_of`` leaves every table as it was.
     """
     feeds = feeds or list(FEEDS)
+    initial = initial or {}
     staged = load_staging(spark, files, layout, as_of)
     _, load_date = stamp_values(as_of)
     loads: dict[str, FeedLoad] = {}
     for feed in feeds:
         rows = staged.rows.filter((F.col("feed") == feed) & (F.col("load_date") == F.lit(load_date)))
         if rows.isEmpty():
-            loads[feed] = FeedLoad(feed, "skipped", "no accepted rows for this feed")
+            loads[feed] = FeedLoad(feed, "skipped", "no accepted rows for this feed",
+                                   keep_bronze(spark, feed, layout, initial.get(feed)))
             log.info("bronze %s: no accepted rows; table left unchanged", feed)
             continue
-        loads[feed] = load_bronze(spark, feed, rows, layout, as_of)
+        loads[feed] = load_bronze(spark, feed, rows, layout, as_of, initial=initial.get(feed))
     load_silver(spark, layout, as_of, feeds=feeds)
     return RefreshResult(load_gold(spark, layout), loads)
 
@@ -288,11 +306,11 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def load_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges each feed's newest successful download into its bronze table at the first load time."""
     layout = Layout(run_folder(spark, "load-bronze"))
-    seed_bronze(spark, tables_dir, layout)
     records, deliveries = feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir)
     outs = []
     for feed in FEEDS:
-        load = load_bronze(spark, feed, newest_delivery_rows(records, deliveries, feed), layout, FIRST_LOAD)
+        rows = newest_delivery_rows(records, deliveries, feed)
+        load = load_bronze(spark, feed, rows, layout, FIRST_LOAD, initial=bronze(spark, tables_dir, feed))
         outs.append(load.table.select(F.lit(feed).alias("feed"), *BRONZE_SCHEMA.names))
     return outs[0].unionByName(outs[1])
 
@@ -409,9 +427,8 @@ def check_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's newest landed file through every layer, onto the bronze tables of the folder."""
     layout = Layout(run_folder(spark, "refresh"))
-    seed_bronze(spark, tables_dir, layout)
     files = newest_file_per_feed(landed_files(spark, tables_dir))
-    result = refresh_all_layers(spark, files, layout, FIRST_LOAD)
+    result = refresh_all_layers(spark, files, layout, FIRST_LOAD, initial=_given_bronze(spark, tables_dir))
     for load in result.loads.values():
         log.info("refresh %s: %s %s", load.feed, load.status, load.detail)
     return result.gold
@@ -420,9 +437,8 @@ def refresh_all_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reload_revised_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads each feed's second-newest landed file, then its newest at a later load time."""
     layout = Layout(run_folder(spark, "reload"))
-    seed_bronze(spark, tables_dir, layout)
     files = landed_files(spark, tables_dir)
-    refresh_all_layers(spark, newest_file_per_feed(files, rank=2), layout, FIRST_LOAD)
+    refresh_all_layers(spark, newest_file_per_feed(files, rank=2), layout, FIRST_LOAD, initial=_given_bronze(spark, tables_dir))
     return refresh_all_layers(spark, newest_file_per_feed(files, rank=1), layout, RELOAD).gold
 
 
