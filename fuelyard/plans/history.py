@@ -242,7 +242,7 @@ def delivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("delivery_id").over(key_order).alias("key_prev"),
         F.lag("volume").over(key_order).alias("prev_volume"),
         F.lead("delivery_id").over(key_order).alias("key_next"),
-    ).join(F.broadcast(chain.select("delivery_id", "previous_id", "next_id")), "delivery_id")
+    ).join(chain.select("delivery_id", "previous_id", "next_id"), "delivery_id")
     in_both = F.col("key_prev").isNotNull() & (F.col("key_prev") == F.col("previous_id"))
     here = k.groupBy("delivery_id").agg(
         F.count_if(~in_both).alias("n_new"),
