@@ -621,6 +621,38 @@ FROM p GROUP BY uf
 """
 
 
+def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each download moved the national monthly totals of its feed.
+
+    For every successful download with a predecessor (the feed's previous successful download by
+    published_at, tie delivery_id) and every (product, month) reported by either: the national
+    total in this download and in the predecessor (exact sums of the decimal-comma volumes of the
+    keys each carries), the change between them, and the number of states behind each total.
+    """
+    deliveries = feed_deliveries(spark, tables_dir)
+    dk = delivery_key_values(clean_sales(feed_records(spark, tables_dir), deliveries))
+    totals = dk.groupBy("delivery_id", "feed", "product", "year_month").agg(
+        F.sum(_dec("volume")).alias("total"), F.count("volume").alias("n_states")
+    )
+    ok = deliveries.filter(F.col("http_status") == 200).select("delivery_id", "feed", "published_at")
+    seq = Window.partitionBy("feed").orderBy("published_at", "delivery_id")
+    chain = ok.select("delivery_id", F.lag("delivery_id").over(seq).alias("previous_id"),
+                      F.lead("delivery_id").over(seq).alias("next_id"))
+    before = totals.join(chain.select("delivery_id", "next_id"), "delivery_id").filter(F.col("next_id").isNotNull())
+    before = before.select(F.col("next_id").alias("delivery_id"), "feed", "product", "year_month",
+                           F.col("total").alias("previous_total"), F.col("n_states").alias("previous_states"))
+    with_prev = chain.filter(F.col("previous_id").isNotNull()).select("delivery_id", "previous_id")
+    now = totals.join(with_prev.select("delivery_id"), "delivery_id", "left_semi")
+    j = now.join(before, ["delivery_id", "feed", "product", "year_month"], "full_outer").join(with_prev, "delivery_id")
+    return j.select(
+        "delivery_id", "previous_id", "feed", "product", "year_month",
+        F.col("total").cast("double").alias("total"),
+        F.col("previous_total").cast("double").alias("previous_total"),
+        (F.col("total") - F.col("previous_total")).cast("double").alias("change"),
+        F.coalesce("n_states", F.lit(0)).cast("bigint").alias("n_states"),
+        F.coalesce("previous_states", F.lit(0)).cast("bigint").alias("previous_states"),
+    )
+
 # ---------------------------------------------------------------------------------------------
 # Estimates
 
@@ -690,3 +722,26 @@ SELECT p.delivery_id, p.feed, p.previous_id,
 FROM pairs p LEFT JOIN k ON k.did = p.delivery_id
 GROUP BY p.delivery_id, p.feed, p.previous_id
 """
+
+REVISION_IMPACT_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+totals AS (
+  SELECT delivery_id, feed, product, year_month, sum(CAST(volume AS DECIMAL(38,6))) AS total, count(volume) AS n_states
+  FROM dk GROUP BY ALL
+),
+ok AS (
+  SELECT delivery_id, feed, lag(delivery_id) OVER (PARTITION BY feed ORDER BY published_at, delivery_id) AS previous_id
+  FROM feed_deliveries WHERE http_status = 200
+),
+pairs AS (SELECT * FROM ok WHERE previous_id IS NOT NULL),
+now AS (SELECT p.delivery_id, p.previous_id, t.* EXCLUDE (delivery_id) FROM pairs p JOIN totals t ON t.delivery_id = p.delivery_id),
+bef AS (SELECT p.delivery_id, p.previous_id, t.* EXCLUDE (delivery_id) FROM pairs p JOIN totals t ON t.delivery_id = p.previous_id)
+SELECT coalesce(n.delivery_id, b.delivery_id) AS delivery_id, coalesce(n.previous_id, b.previous_id) AS previous_id,
+       coalesce(n.feed, b.feed) AS feed, coalesce(n.product, b.product) AS product,
+       coalesce(n.year_month, b.year_month) AS year_month,
+       CAST(n.total AS DOUBLE) AS total, CAST(b.total AS DOUBLE) AS previous_total,
+       CAST(n.total - b.total AS DOUBLE) AS change,
+       CAST(coalesce(n.n_states, 0) AS BIGINT) AS n_states, CAST(coalesce(b.n_states, 0) AS BIGINT) AS previous_states
+FROM now n FULL OUTER JOIN bef b
+  ON n.delivery_id = b.delivery_id AND n.feed = b.feed AND n.product = b.product AND n.year_month = b.year_month
+"""

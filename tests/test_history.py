@@ -23,6 +23,7 @@ CASES = [
     (history.revision_history, history.REVISION_HISTORY_SQL),
     (history.key_version_history, history.KEY_VERSION_HISTORY_SQL),
     (history.delivery_diff, history.DELIVERY_DIFF_SQL),
+    (history.revision_impact, history.REVISION_IMPACT_SQL),
     (history.feed_coverage, history.FEED_COVERAGE_SQL),
     (history.dedupe_repeated_records, history.DEDUPE_REPEATED_RECORDS_SQL),
     (history.unicode_canonical_names, history.UNICODE_CANONICAL_NAMES_SQL),
