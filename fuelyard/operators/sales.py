@@ -7,11 +7,14 @@ once per download. These operators clean the raw text into a sale key
 Winners are chosen with ``max(struct(...))`` aggregates rather than ``row_number`` windows: the
 aggregate combines map-side, so each task ships at most one row per key to the shuffle, and a state
 holding a large share of the rows (keys include month and product) does not make one task hot.
+Struct aggregates run sort-based; large groupings lead with a 64-bit hash of their text key so the
+sort orders on a nearly unique numeric prefix instead of comparing long, similar strings. The text
+columns stay in the key, so a hash collision can never merge two groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelyard.functions.expressions import canonical_name, parse_period, volume_decimal_comma
@@ -19,6 +22,11 @@ from fuelyard.functions.expressions import canonical_name, parse_period, volume_
 SALE_KEY = ["feed", "year_month", "uf", "product"]
 
 
+def keyed(cols: list[str]) -> list[Column]:
+    """Grouping columns led by a hash of them (a sort prefix; the columns themselves decide groups)."""
+    return [F.xxhash64(*cols).alias("_key_hash"), *[F.col(c) for c in cols]]
+
+
 def successful_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Records of successful downloads (HTTP 200), with their delivery's feed and times.
 
@@ -76,7 +84,7 @@ def current_sales_from_records(records: DataFrame, deliveries: DataFrame) -> Dat
     winners, so the result equals ``current_values(clean_sales(...))``.
     """
     r = successful_records(records, deliveries)
-    per_raw = r.groupBy(*RAW_KEY).agg(
+    per_raw = r.groupBy(*keyed(RAW_KEY)).agg(
         F.max(F.struct("published_at", "delivery_id", "line_no", "vendas", "grande_regiao")).alias("w")
     )
     flat = per_raw.select(
@@ -103,6 +111,6 @@ def current_values(clean: DataFrame) -> DataFrame:
 def delivery_key_values(clean: DataFrame) -> DataFrame:
     """One row per delivery and sale key, from the largest line_no of that key in the delivery."""
     last = F.max(F.struct("line_no", "volume")).alias("w")
-    return clean.groupBy("delivery_id", "published_at", *SALE_KEY).agg(last).select(
+    return clean.groupBy(*keyed(["delivery_id", *SALE_KEY]), "published_at").agg(last).select(
         "delivery_id", "published_at", *SALE_KEY, F.col("w.volume").alias("volume")
     )
