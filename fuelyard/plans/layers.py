@@ -29,6 +29,7 @@ from fuelyard.functions.expressions import (
     volume_decimal_exact,
     volume_stripped,
 )
+from fuelyard.operators import quality
 from fuelyard.operators.merge import MergeConflict, check_keys, upsert
 from fuelyard.operators.transforms import add_constants, rename_columns, restamp, union_feeds
 from fuelyard.schemas import (
@@ -262,7 +263,8 @@ def newest_file_per_feed(files: DataFrame, rank: int = 1) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, files: DataFrame, layout: Layout, as_of: str | datetime,
-                       feeds: list[str] | None = None, initial: Mapping[str, DataFrame] | None = None) -> RefreshResult:
+                       feeds: list[str] | None = None, initial: Mapping[str, DataFrame] | None = None,
+                       volume: str = "decimal_comma") -> RefreshResult:
     """Staging, bronze, silver and gold for every feed, from the given landed files.
 
     Each feed's accepted staging rows are merged into its bronze table; a feed whose file was
@@ -283,10 +285,21 @@ def refresh_all_layers(spark: SparkSession, files: DataFrame, layout: Layout, as
             log.info("bronze %s: no accepted rows; table left unchanged", feed)
             continue
         loads[feed] = load_bronze(spark, feed, rows, layout, as_of, initial=initial.get(feed))
-    load_silver(spark, layout, as_of, feeds=feeds)
+    load_silver(spark, layout, as_of, volume, feeds=feeds)
     return RefreshResult(load_gold(spark, layout), loads)
 
 
+def run_pipeline(spark: SparkSession, landing_dir: str, layout: Layout, as_of: str | datetime,
+                 volume: str = "decimal_comma") -> RefreshResult:
+    """The whole daily flow from a landing folder of raw feed files (``<landing>/<feed>/...``, as
+    written by ``fetch_urls``): each feed's newest file goes through staging, bronze, silver and
+    gold. Idempotent for the same files and ``as_of``."""
+    from fuelyard.sources.files import read_landed_files
+
+    files = newest_file_per_feed(read_landed_files(spark, landing_dir))
+    return refresh_all_layers(spark, files, layout, as_of, volume=volume)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -386,31 +399,6 @@ def upsert_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], BRONZE_SCHEMA)
 
 
-def _key_groups(df: DataFrame) -> DataFrame:
-    return df.groupBy(*SALE_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(volume_decimal_exact("VENDAS")).alias("v")
-    )
-
-
-def consistency_rows(left: DataFrame, right: DataFrame, subject: str) -> DataFrame:
-    """Reconciles two tables by sale key (NULL equal to NULL): keys missing on one side, or whose
-    row count or decimal-comma volume total differs, fail."""
-    lg, rg = _key_groups(left).alias("l"), _key_groups(right).alias("r")
-    on = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in SALE_KEY]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    j = lg.join(rg, cond, "full_outer")
-    bad = (
-        F.col("l.n").isNull() | F.col("r.n").isNull() | (F.col("l.n") != F.col("r.n"))
-        | ~F.col("l.v").eqNullSafe(F.col("r.v"))
-    )
-    return j.agg(F.count(F.lit(1)).alias("evaluated"), F.count_if(bad).alias("failed")).select(
-        F.lit("consistency").alias("check_name"), F.lit(subject).alias("subject"),
-        "evaluated", "failed", (F.col("failed") == 0).alias("passed"),
-    )
-
-
 def check_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's newest download against its bronze table after the merge."""
     merged = load_bronze_job(spark, tables_dir)
@@ -420,7 +408,7 @@ def check_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     for feed in FEEDS:
         left = merge_source(newest_delivery_rows(records, deliveries, feed))
         right = merged.filter((F.col("feed") == feed) & (F.col("load_date") == F.lit(load_date)))
-        outs.append(consistency_rows(left, right, feed))
+        outs.append(quality.check_consistency(left, right, SALE_KEY, volume_decimal_exact("VENDAS"), feed))
     return outs[0].unionByName(outs[1])
 
 

@@ -13,6 +13,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ";", encoding: str = "UTF-8",
+                   schema: T.StructType | None = None, infer: bool = False,
+                   na_values: tuple[str, ...] = ()) -> DataFrame:
+    """Reads delimited files that have a header, as a Spark table with cleaned column names.
+
+    Values stay text unless ``infer`` or a ``schema`` is given (a declared schema is checked against
+    the header, so reordered columns fail instead of being read by position). Fields equal to any of
+    ``na_values`` become NULL. Header names are cleaned as ``normalize_headers`` does.
+    """
+    from fuelyard.operators.transforms import normalize_headers
+
+    reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", False)
+    else:
+        reader = reader.option("inferSchema", infer)
+    df = reader.csv(paths)
+    if na_values:
+        tokens = list(na_values)
+        df = df.withColumns({
+            c: F.when(~F.col(c).isin(tokens), F.col(c)) for c, t in df.dtypes if t == "string"
+        })
+    return df if schema is not None else normalize_headers(df)
+
+
+def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw feed files under ``<landing_dir>/<feed>/`` as landed-file rows
+    ``(file_id, feed, path, landed_at, size_bytes, content)``.
+
+    Each file is read whole (one row per file, decoded as UTF-8); its arrival time is the file's
+    modification time and its id a 64-bit hash of its path.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).text(landing_dir, wholetext=True)
+    path = F.col("_metadata.file_path")
+    return raw.select(
+        F.xxhash64(path).alias("file_id"),
+        F.element_at(F.split(path, "/"), -2).alias("feed"),
+        path.alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("value").alias("content"),
+    )
+
+
+def create_or_upsert(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+                     by: list[str] | tuple[str, ...] = ("load_date",), fmt: str = "parquet",
+                     null_safe: bool = False) -> DataFrame:
+    """Creates the table at ``path`` from ``df`` if it does not exist, else merges ``df`` into it by
+    ``keys`` (see ``fuelyard.operators.merge.upsert``) and replaces it safely. Returns the table."""
+    from fuelyard.operators.merge import upsert
+
+    if not table_exists(spark, path):
+        write_table(df, path, by, fmt)
+        return scan_table(spark, path, fmt)
+    current = scan_table(spark, path, fmt)
+    merged = upsert(current, df.select(*current.columns), keys, null_safe=null_safe)
+    return replace_table(spark, merged, path, by, fmt)
+
+
 def write_csv_partitioned(df: DataFrame, path: str, by: list[str], sep: str = ",") -> None:
     """Replaces ``path`` with delimited files that have a header, partitioned by ``by``."""
     df.write.mode("overwrite").partitionBy(*by).option("header", True).option("sep", sep).csv(path)
