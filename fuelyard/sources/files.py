@@ -112,11 +112,14 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists and holds a committed write (its ``_SUCCESS`` marker or files)."""
+    """Whether a table folder exists and holds data: some entry whose name does not start with '_'
+    or '.', so a folder left with only ``_temporary`` by a failed write does not count."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("load_date",),
