@@ -90,7 +90,10 @@ def current_sales_from_records(records: DataFrame, deliveries: DataFrame) -> Dat
     flat = per_raw.select(
         *RAW_KEY, "w.published_at", "w.delivery_id", "w.line_no", "w.vendas", "w.grande_regiao"
     )
-    return current_values(usable(clean_sale_columns(flat)))
+    # The cleaned winners are few; partitioning them by series (feed, uf, product) serves the final
+    # aggregation and lets reports that window over a series reuse that partitioning.
+    cleaned = usable(clean_sale_columns(flat)).repartition("feed", "uf", "product")
+    return current_values(cleaned)
 
 
 def current_values(clean: DataFrame) -> DataFrame:
@@ -111,6 +114,9 @@ def current_values(clean: DataFrame) -> DataFrame:
 def delivery_key_values(clean: DataFrame) -> DataFrame:
     """One row per delivery and sale key, from the largest line_no of that key in the delivery."""
     last = F.max(F.struct("line_no", "volume")).alias("w")
-    return clean.groupBy(*keyed(["delivery_id", *SALE_KEY]), "published_at").agg(last).select(
+    # Repeated lines within one download are rare, so combining map-side gains little here; one
+    # shuffle by sale key serves this aggregation and the per-key windows that usually follow.
+    by_key = clean.repartition(*SALE_KEY)
+    return by_key.groupBy(*keyed(["delivery_id", *SALE_KEY]), "published_at").agg(last).select(
         "delivery_id", "published_at", *SALE_KEY, F.col("w.volume").alias("volume")
     )

@@ -244,19 +244,23 @@ def delivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lead("delivery_id").over(key_order).alias("key_next"),
     ).join(chain.select("delivery_id", "previous_id", "next_id"), "delivery_id")
     in_both = F.col("key_prev").isNotNull() & (F.col("key_prev") == F.col("previous_id"))
-    here = k.groupBy("delivery_id").agg(
-        F.count_if(~in_both).alias("n_new"),
-        F.count_if(in_both & ~F.col("volume").eqNullSafe(F.col("prev_volume"))).alias("n_changed"),
-        F.count_if(in_both & F.col("volume").eqNullSafe(F.col("prev_volume"))).alias("n_same"),
+    same = F.col("volume").eqNullSafe(F.col("prev_volume"))
+    dropped_next = F.col("next_id").isNotNull() & ~F.col("key_next").eqNullSafe(F.col("next_id"))
+    # Each keyed row counts for its own delivery (new, changed or same) and, when the key is missing
+    # from the feed's next download, as dropped for that one: one aggregation over both roles.
+    roles = F.array(
+        F.struct(F.col("delivery_id").alias("d"), (~in_both).cast("int").alias("n_new"),
+                 (in_both & ~same).cast("int").alias("n_changed"), (in_both & same).cast("int").alias("n_same"),
+                 F.lit(0).alias("n_dropped")),
+        F.struct(F.when(dropped_next, F.col("next_id")).alias("d"), F.lit(0).alias("n_new"),
+                 F.lit(0).alias("n_changed"), F.lit(0).alias("n_same"), F.lit(1).alias("n_dropped")),
     )
-    dropped = (
-        k.filter(F.col("next_id").isNotNull() & ~F.col("key_next").eqNullSafe(F.col("next_id")))
-        .groupBy(F.col("next_id").alias("delivery_id"))
-        .agg(F.count(F.lit(1)).alias("n_dropped"))
-    )
-    out = chain.filter(F.col("previous_id").isNotNull()).join(here, "delivery_id", "left").join(
-        dropped, "delivery_id", "left"
+    counted = (
+        k.select(F.inline(roles)).filter(F.col("d").isNotNull())
+        .groupBy(F.col("d").alias("delivery_id"))
+        .agg(*[F.sum(c).alias(c) for c in ["n_new", "n_dropped", "n_changed", "n_same"]])
     )
+    out = chain.filter(F.col("previous_id").isNotNull()).join(counted, "delivery_id", "left")
     return out.select(
         "delivery_id", "feed", "previous_id",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_new", "n_dropped", "n_changed", "n_same"]],
