@@ -91,3 +91,14 @@ def test_consistency_check_example(spark):
     gold = spark.createDataFrame(rows[1:], "uf string, volume double")
     r = quality.check_consistency(silver, gold, ["uf"], F.col("volume").cast("decimal(38,6)"), "silver-gold").first()
     assert (r.evaluated, r.failed, r.passed) == (4, 1, False)
+
+
+def test_command_line_lists_and_runs_reports(spark, sf0001, tmp_path, capsys):
+    from fuelyard.__main__ import main, reports
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "current_sales" in listed and "load_gold" in listed and "current_sales_of" not in listed
+    assert set(listed) == set(reports())
+    assert main(["report", "download_failures", sf0001, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
