@@ -6,7 +6,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fuelyard.operators import quality
 from fuelyard.plans.history import CLEAN_RECORDS_CTE, current_sales_of

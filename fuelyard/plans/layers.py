@@ -39,6 +39,7 @@ from fuelyard.schemas import (
     GOLD_SCHEMA,
     SALE_KEY,
     SILVER_NAMES,
+    SILVER_SCHEMA,
     STAGING_SCHEMA,
     VOLUME_UNIT,
     Layout,
@@ -200,13 +201,7 @@ def silver_rows(bronze_tables: Mapping[str, DataFrame], as_of: str | datetime, v
         }
     )
     u = add_constants(u, {"unit": VOLUME_UNIT})
-    return rename_columns(u, SILVER_NAMES).select(*[f.name for f in silver_schema_fields()])
-
-
-def silver_schema_fields():
-    from fuelyard.schemas import SILVER_SCHEMA
-
-    return SILVER_SCHEMA.fields
+    return rename_columns(u, SILVER_NAMES).select(*SILVER_SCHEMA.names)
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:
@@ -333,7 +328,7 @@ def load_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = Layout(run_folder(spark, "load-silver"))
     tables = {f: bronze(spark, tables_dir, f) for f in FEEDS}
     write_table(silver_rows(tables, FIRST_LOAD), layout.path("silver"), layout.partition_by, layout.fmt)
-    return scan_table(spark, layout.path("silver")).select(*[f.name for f in silver_schema_fields()])
+    return scan_table(spark, layout.path("silver")).select(*SILVER_SCHEMA.names)
 
 
 def load_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:

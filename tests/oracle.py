@@ -7,7 +7,6 @@ import math
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 TABLES = ["feed_deliveries", "feed_records", "landed_files", "bronze_oil", "bronze_diesel"]
 

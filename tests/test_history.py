@@ -44,8 +44,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
 
 
 def test_mojibake_report_finds_misdecoded_states(spark, tmp_path):
-    from datetime import datetime
-
     # Made-up records: one download whose state names were UTF-8 bytes read as ISO-8859-1.
     garbled = "SÃO BENTO".encode("utf-8").decode("latin-1")
     records = spark.createDataFrame(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from fuelyard.plans import layers
-from fuelyard.streaming import records as streaming_records
 from oracle import assert_same_rows
 
 CASES = [
