@@ -114,9 +114,8 @@ def current_values(clean: DataFrame) -> DataFrame:
 def delivery_key_values(clean: DataFrame) -> DataFrame:
     """One row per delivery and sale key, from the largest line_no of that key in the delivery."""
     last = F.max(F.struct("line_no", "volume")).alias("w")
-    # Repeated lines within one download are rare, so combining map-side gains little here; one
-    # shuffle by sale key serves this aggregation and the per-key windows that usually follow.
-    by_key = clean.repartition(*SALE_KEY)
-    return by_key.groupBy(*keyed(["delivery_id", *SALE_KEY]), "published_at").agg(last).select(
+    # Combined map-side before the shuffle, so a line copied many times never reaches one task
+    # as many rows.
+    return clean.groupBy(*keyed(["delivery_id", *SALE_KEY]), "published_at").agg(last).select(
         "delivery_id", "published_at", *SALE_KEY, F.col("w.volume").alias("volume")
     )
