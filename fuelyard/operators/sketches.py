@@ -7,7 +7,7 @@ with the rows of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,27 +20,34 @@ def approx_distinct(cols: list[str], rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(F.struct(*[F.col(c) for c in cols]), rsd)
 
 
+# Percentages queried for small groups: 0, 1/200, ..., 1. For n < 100 every rank r has a grid point
+# q with ceil(q*n) - 1 = r, because consecutive ranks are more than 1/200 apart in percentage.
+GRID_STEPS = 200
+
+
 def group_quantiles(df: DataFrame, column: str, by: list[str], probs: list[float], accuracy: int = 10_000,
                     sketch_min_rows: int = 100) -> DataFrame:
     """Per group: n and, for each p in ``probs``, a value of the group whose 0-based rank is within
     1% of n of p*(n-1).
 
-    Groups of at least ``sketch_min_rows`` values read the quantiles from a quantile sketch
-    (rank error n/accuracy); smaller groups, whose 1% band can be narrower than one rank, take the
-    value at the nearest rank, found after sorting just those small groups.
+    One aggregation, combined map-side, builds a quantile sketch per group and reads from it both
+    the requested percentages and a fixed grid. Groups of at least ``sketch_min_rows`` values use
+    the requested percentages directly (rank error n/accuracy plus the sketch's ceil(p*n) - 1
+    convention, both within 1% of n). Smaller groups, whose 1% band can be narrower than one rank,
+    take the grid point that lands exactly on the nearest rank round(p*(n-1)); the sketch holds
+    every value of such a group, so that read is exact. No group is sorted or gathered in one place.
     """
-    v = df.filter(F.col(column).isNotNull()).select(*by, F.col(column).alias("_v"))
-    sketch = v.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", probs, accuracy).alias("_q")
-    )
-    small = sketch.filter(F.col("n") < sketch_min_rows).select(*by)
-    w = Window.partitionBy(*by).orderBy("_v")
-    exact_small = (
-        v.join(small, by, "left_semi")
-        .select(*by, "_v", (F.row_number().over(w) - 1).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("_n"))
-        .groupBy(*by)
-        .agg(*[F.max(F.when(F.col("_rank") == F.round(F.lit(p) * (F.col("_n") - 1)), F.col("_v"))).alias(f"_s{i}")
-               for i, p in enumerate(probs)])
+    grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
+    v = df.filter(F.col(column).isNotNull())
+    agg = v.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(column, list(probs) + grid, accuracy).alias("_q"),
     )
-    j = sketch.join(exact_small, by, "left")
-    return j.select(*by, "n", *[F.coalesce(F.col(f"_s{i}"), F.col("_q")[i]).alias(f"q{i}") for i in range(len(probs))])
+    n = F.col("n")
+    outs = []
+    for i, p in enumerate(probs):
+        rank = F.round(F.lit(p) * (n - 1))
+        grid_index = F.floor(rank * GRID_STEPS / n).cast("int") + 1
+        nearest = F.element_at("_q", F.lit(len(probs) + 1) + grid_index)
+        outs.append(F.when(n >= sketch_min_rows, F.col("_q")[i]).otherwise(nearest).alias(f"q{i}"))
+    return agg.select(*by, "n", *outs)

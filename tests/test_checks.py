@@ -86,3 +86,15 @@ def test_checks_catch_planted_faults(spark):
     assert (fresh.evaluated, fresh.failed) == (3, 2)
     empty = quality.check_freshness(df.filter(F.lit(False)), "d", ["k"], 1, date(2022, 6, 5), "t").first()
     assert (empty.evaluated, empty.failed, empty.passed) == (0, 1, False)
+
+
+def test_group_quantiles_pick_the_nearest_rank_in_small_groups(spark):
+    from fuelyard.operators.sketches import group_quantiles
+
+    rows = [("a", float(v)) for v in [5, 1, 4, 2, 3]] + [("b", 7.0)] + [("c", float(v)) for v in range(1, 11)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r.g: r for r in group_quantiles(df, "v", ["g"], [0.5, 0.9, 0.25]).collect()}
+    assert (out["a"].n, out["a"].q0, out["a"].q1, out["a"].q2) == (5, 3.0, 5.0, 2.0)
+    assert (out["b"].q0, out["b"].q1) == (7.0, 7.0)
+    # n = 10: positions 4.5, 8.1 and 2.25 round to ranks 5, 8 and 2.
+    assert out["c"].q0 == 6.0 and out["c"].q1 == 9.0 and out["c"].q2 == 3.0
