@@ -107,7 +107,7 @@ class FeedLoad:
     """What a bronze load did to one feed."""
 
     feed: str
-    status: str  # created, merged, failed, rejected or skipped
+    status: str  # created, merged, failed (conflicting batch) or skipped (empty batch)
     detail: str = ""
     table: DataFrame | None = field(default=None, repr=False)
 
@@ -117,9 +117,11 @@ def merge_source(rows: DataFrame) -> DataFrame:
     return rows.select(*FEED_FIELDS).distinct()
 
 
-def source_conflicts(batch: DataFrame, keys: list[str]) -> bool:
-    """Whether one key carries two different tuples (NULL key values group together)."""
-    return not batch.groupBy(*keys).count().filter(F.col("count") > 1).isEmpty()
+def batch_profile(batch: DataFrame, keys: list[str]) -> tuple[int, bool]:
+    """The number of distinct keys in a batch of distinct tuples, and whether one key carries two
+    different tuples (NULL key values group together). One aggregation answers both."""
+    r = batch.groupBy(*keys).count().agg(F.count(F.lit(1)).alias("keys"), F.max("count").alias("most")).first()
+    return r["keys"], (r["most"] or 0) > 1
 
 
 def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout, as_of: str | datetime,
@@ -138,7 +140,11 @@ def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout,
     target = scan_table(spark, path, layout.fmt) if exists else initial
     check_keys(keys, rows, *([target] if target is not None else []))
     batch = merge_source(rows)
-    if source_conflicts(batch, keys):
+    n_keys, conflicted = batch_profile(batch, keys)
+    if n_keys == 0:
+        log.info("bronze %s: empty batch; table left unchanged", feed)
+        return FeedLoad(feed, "skipped", "no rows for this feed", keep_bronze(spark, feed, layout, initial))
+    if conflicted:
         log.warning("bronze %s: the batch repeats a key with different values; table left unchanged", feed)
         return FeedLoad(feed, "failed", "batch repeats a key with different values", keep_bronze(spark, feed, layout, initial))
     created_at, load_date = stamp_values(as_of)
@@ -274,11 +280,6 @@ def refresh_all_layers(spark: SparkSession, files: DataFrame, layout: Layout, as
     loads: dict[str, FeedLoad] = {}
     for feed in feeds:
         rows = staged.rows.filter((F.col("feed") == feed) & (F.col("load_date") == F.lit(load_date)))
-        if rows.isEmpty():
-            loads[feed] = FeedLoad(feed, "skipped", "no accepted rows for this feed",
-                                   keep_bronze(spark, feed, layout, initial.get(feed)))
-            log.info("bronze %s: no accepted rows; table left unchanged", feed)
-            continue
         loads[feed] = load_bronze(spark, feed, rows, layout, as_of, initial=initial.get(feed))
     load_silver(spark, layout, as_of, volume, feeds=feeds)
     return RefreshResult(load_gold(spark, layout), loads)
