@@ -95,7 +95,7 @@ def trim_to_null(col: Column | str) -> Column:
 def unquote(col: Column | str) -> Column:
     """Removes one enclosing pair of double quotes from a field."""
     c = _col(col)
-    return F.when(c.rlike(r'^".*"\z') & (F.length(c) >= 2), c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
+    return F.when(c.rlike(r'(?s)^".*"\z') & (F.length(c) >= 2), c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def utc_date(col: Column | str) -> Column:

@@ -670,3 +670,75 @@ SELECT 'consistency' AS check_name, f.feed AS subject,
 FROM (VALUES ('oil'), ('diesel')) f(feed) LEFT JOIN j ON j.feed = f.feed
 GROUP BY f.feed
 """
+
+
+# Landed files. DuckDB has no NFKD; for header names made of Latin letters, removing accents and
+# then every non-ASCII character reaches the same accept or reject decision.
+_BOMLESS = "CASE WHEN starts_with(content, chr(65279)) THEN content[2:] ELSE content END"
+_LANDED_LINES_CTE = f"""
+f AS (
+  SELECT file_id, string_split({_BOMLESS}, chr(10)) AS lines FROM landed_files
+),
+h AS (
+  SELECT file_id, lines, regexp_replace(lines[1], '\\r$', '') AS header_line,
+         list_transform(string_split(regexp_replace(lines[1], '\\r$', ''), ';'),
+                        lambda x: regexp_replace(strip_accents(replace(x, ' ', '_')), '[^\\x00-\\x7F]', '', 'g')) AS names
+  FROM f
+),
+ha AS (
+  SELECT *, list_transform(names, lambda x: upper(x)) AS up,
+         list_sort(list_transform(names, lambda x: upper(x)))
+           = ['ANO', 'GRANDE_REGIAO', 'MES', 'PRODUTO', 'UNIDADE_DA_FEDERACAO', 'VENDAS'] AS accepted
+  FROM h
+),
+l AS (
+  SELECT file_id, header_line, up, accepted, i AS line_no, regexp_replace(lines[i + 1], '\\r$', '') AS line
+  FROM (SELECT *, unnest(range(1, len(lines))) AS i FROM ha)
+),
+nb AS (
+  SELECT *, list_transform(string_split(line, ';'),
+              lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN x[2:-2] ELSE x END) AS fields
+  FROM l WHERE trim(line) <> ''
+)"""
+
+SCAN_DELIMITED_SQL = f"""
+WITH {_LANDED_LINES_CTE}
+SELECT file_id, CAST(line_no AS INTEGER) AS line_no, string_split(header_line, ';') AS header, fields FROM nb
+"""
+
+_STAGED_FIELDS = ", ".join(
+    f"nullif(trim(fields[list_position(up, '{n}')]), '') AS {n}" for n in FEED_FIELDS
+)
+
+_STAGED_SQL = f"""
+WITH {_LANDED_LINES_CTE}
+SELECT file_id, CAST(line_no AS INTEGER) AS line_no, {_STAGED_FIELDS}
+FROM nb WHERE accepted AND len(fields) = 6
+"""
+
+LOAD_STAGING_SQL = f"""
+SELECT *, TIMESTAMPTZ '2022-06-04 12:00:00+00' AS created_at, DATE '2022-06-04' AS load_date FROM ({_STAGED_SQL})
+"""
+
+QUARANTINE_MALFORMED_LINES_SQL = f"""
+WITH {_LANDED_LINES_CTE}
+SELECT file_id, CAST(line_no AS INTEGER) AS line_no, line, CAST(len(fields) AS INTEGER) AS n_fields,
+       'field_count' AS reason
+FROM nb WHERE accepted AND len(fields) <> 6
+UNION ALL
+SELECT file_id, 0 AS line_no, header_line AS line, CAST(len(names) AS INTEGER) AS n_fields, 'header' AS reason
+FROM ha WHERE NOT accepted
+"""
+
+_NA = "('NA', 'N/D', '-')"
+SCAN_TYPED_WITH_NA_TOKENS_SQL = f"""
+WITH s AS ({_STAGED_SQL}),
+t AS (
+  SELECT file_id, line_no, {", ".join(f"CASE WHEN {n} IN {_NA} THEN NULL ELSE {n} END AS {n}" for n in FEED_FIELDS)}
+  FROM s
+)
+SELECT file_id, line_no,
+       CASE WHEN regexp_full_match(ANO, '[+-]?[0-9]+') THEN TRY_CAST(ANO AS INTEGER) END AS ANO,
+       MES, GRANDE_REGIAO, UNIDADE_DA_FEDERACAO, PRODUTO, VENDAS
+FROM t
+"""

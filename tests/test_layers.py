@@ -17,6 +17,10 @@ CASES = [
     (layers.load_bronze_job, layers.LOAD_BRONZE_SQL),
     (layers.upsert_plain, layers.UPSERT_PLAIN_SQL),
     (layers.check_consistency, layers.CHECK_CONSISTENCY_SQL),
+    (layers.scan_delimited_job, layers.SCAN_DELIMITED_SQL),
+    (layers.load_staging_job, layers.LOAD_STAGING_SQL),
+    (layers.quarantine_malformed_lines, layers.QUARANTINE_MALFORMED_LINES_SQL),
+    (layers.scan_typed_with_na_tokens, layers.SCAN_TYPED_WITH_NA_TOKENS_SQL),
 ]
 
 
