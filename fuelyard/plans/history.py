@@ -749,3 +749,10 @@ SELECT coalesce(n.delivery_id, b.delivery_id) AS delivery_id, coalesce(n.previou
 FROM now n FULL OUTER JOIN bef b
   ON n.delivery_id = b.delivery_id AND n.feed = b.feed AND n.product = b.product AND n.year_month = b.year_month
 """
+
+COMPACT_OUTPUT_SQL = """
+SELECT CAST(d.downloaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(1 AS INTEGER) AS n_files
+FROM feed_records r LEFT JOIN feed_deliveries d USING (delivery_id)
+GROUP BY 1
+"""

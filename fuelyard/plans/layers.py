@@ -742,3 +742,12 @@ SELECT file_id, line_no,
        MES, GRANDE_REGIAO, UNIDADE_DA_FEDERACAO, PRODUTO, VENDAS
 FROM t
 """
+
+DYNAMIC_PARTITION_OVERWRITE_SQL = f"""
+SELECT ANO, MES, GRANDE_REGIAO, UNIDADE_DA_FEDERACAO, PRODUTO,
+       CASE WHEN load_date = (SELECT max(load_date) FROM bronze_oil) THEN NULL ELSE VENDAS END AS VENDAS,
+       created_at, load_date
+FROM bronze_oil
+"""
+
+PUBLISH_GOLD_JDBC_SQL = LOAD_GOLD_SQL

@@ -28,6 +28,7 @@ CASES = [
     (history.dedupe_repeated_records, history.DEDUPE_REPEATED_RECORDS_SQL),
     (history.unicode_canonical_names, history.UNICODE_CANONICAL_NAMES_SQL),
     (history.state_region_consistency, history.STATE_REGION_CONSISTENCY_SQL),
+    (history.compact_output_job, history.COMPACT_OUTPUT_SQL),
     (deliveries.download_failures, deliveries.DOWNLOAD_FAILURES_SQL),
     (deliveries.late_downloads, deliveries.LATE_DOWNLOADS_SQL),
 ]

@@ -21,6 +21,8 @@ CASES = [
     (layers.load_staging_job, layers.LOAD_STAGING_SQL),
     (layers.quarantine_malformed_lines, layers.QUARANTINE_MALFORMED_LINES_SQL),
     (layers.scan_typed_with_na_tokens, layers.SCAN_TYPED_WITH_NA_TOKENS_SQL),
+    (layers.dynamic_partition_overwrite, layers.DYNAMIC_PARTITION_OVERWRITE_SQL),
+    (layers.publish_gold_jdbc, layers.PUBLISH_GOLD_JDBC_SQL),
 ]
 
 
