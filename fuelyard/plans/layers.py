@@ -751,3 +751,112 @@ FROM bronze_oil
 """
 
 PUBLISH_GOLD_JDBC_SQL = LOAD_GOLD_SQL
+
+
+def _landed_ctes(p: str, files: str) -> str:
+    """CTEs ``{p}ha`` (one row per file: cleaned upper-case names, acceptance) and ``{p}staged``
+    (accepted six-field lines placed by name, trimmed, empty as NULL) over the landed-file rows of
+    the relation ``files``."""
+    placed = ", ".join(f"nullif(trim(fields[list_position(up, '{n}')]), '') AS {n}" for n in FEED_FIELDS)
+    return f"""
+{p}f AS (SELECT file_id, feed, landed_at, string_split({_BOMLESS}, chr(10)) AS lines FROM {files}),
+{p}ha AS (
+  SELECT *, list_transform(names, lambda x: upper(x)) AS up,
+         list_sort(list_transform(names, lambda x: upper(x)))
+           = ['ANO', 'GRANDE_REGIAO', 'MES', 'PRODUTO', 'UNIDADE_DA_FEDERACAO', 'VENDAS'] AS accepted
+  FROM (
+    SELECT *, list_transform(string_split(regexp_replace(lines[1], '\\r$', ''), ';'),
+                lambda x: regexp_replace(strip_accents(replace(x, ' ', '_')), '[^\\x00-\\x7F]', '', 'g')) AS names
+    FROM {p}f)
+),
+{p}nb AS (
+  SELECT file_id, feed, landed_at, up, accepted, i AS line_no,
+         list_transform(string_split(regexp_replace(lines[i + 1], '\\r$', ''), ';'),
+           lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN x[2:-2] ELSE x END) AS fields,
+         regexp_replace(lines[i + 1], '\\r$', '') AS line
+  FROM (SELECT *, unnest(range(1, len(lines))) AS i FROM {p}ha)
+),
+{p}staged AS (
+  SELECT file_id, feed, landed_at, line_no, {placed}
+  FROM {p}nb WHERE accepted AND trim(line) <> '' AND len(fields) = 6
+)"""
+
+
+def _merge_ctes(p: str, target: str, rows: str, created_at: str, load_date: str) -> str:
+    """CTE ``{p}merged``: the bronze rows of ``target`` (feed, fields, created_at, load_date) after
+    merging each feed's distinct tuples from ``rows`` by NULL-safe sale key, unless that feed's
+    batch repeats a key with different values."""
+    fields = ", ".join(FEED_FIELDS)
+    return f"""
+{p}src AS (SELECT DISTINCT feed, {fields} FROM {rows}),
+{p}bad AS (
+  SELECT DISTINCT feed FROM (SELECT feed FROM {p}src GROUP BY feed, ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO HAVING count(*) > 1)
+),
+{p}ok AS (SELECT * FROM {p}src WHERE feed NOT IN (SELECT feed FROM {p}bad)),
+{p}merged AS (
+  SELECT t.feed, {", ".join(f"CASE WHEN s.feed IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" for c in FEED_FIELDS)},
+         CASE WHEN s.feed IS NOT NULL THEN '{created_at}' ELSE t.created_at END AS created_at,
+         CASE WHEN s.feed IS NOT NULL THEN DATE '{load_date}' ELSE t.load_date END AS load_date
+  FROM {target} t LEFT JOIN {p}ok s ON s.feed = t.feed AND {_KEY_MATCH.format(a="s", b="t")}
+  UNION ALL
+  SELECT s.feed, {", ".join(f"s.{c}" for c in FEED_FIELDS)}, '{created_at}', DATE '{load_date}'
+  FROM {p}ok s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.feed = s.feed AND {_KEY_MATCH.format(a="t", b="s")})
+)"""
+
+
+def _gold_of(bronze_rel: str, created_at: str) -> str:
+    return f"""
+SELECT CASE WHEN regexp_full_match(ANO, '[0-9]{{4}}') AND coalesce(list_position({_MONTHS}, MES), 0) > 0
+            THEN strftime(make_date(CAST(ANO AS INTEGER), list_position({_MONTHS}, MES), 1), '%Y-%m') END AS year_month,
+       UNIDADE_DA_FEDERACAO AS uf, PRODUTO AS product, 'm3' AS unit, {_COMMA_VOLUME} AS volume,
+       {created_at} AS created_at, load_date
+FROM {bronze_rel}
+"""
+
+
+_GIVEN_BRONZE = f"""given AS (
+  SELECT 'oil' AS feed, {_FIELDS}, created_at, load_date FROM bronze_oil
+  UNION ALL
+  SELECT 'diesel' AS feed, {_FIELDS}, created_at, load_date FROM bronze_diesel
+)"""
+
+_RANKED_FILES = """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed ORDER BY landed_at DESC, file_id DESC) AS r,
+         count(*) OVER (PARTITION BY feed) AS n
+  FROM landed_files
+)"""
+
+REFRESH_ALL_LAYERS_SQL = f"""
+WITH {_GIVEN_BRONZE}, {_RANKED_FILES},
+newest AS (SELECT * EXCLUDE (r, n) FROM ranked WHERE r = 1),
+{_landed_ctes("a_", "newest")},
+{_merge_ctes("m1_", "given", "a_staged", "2022-06-04 12:00:00.000", "2022-06-04")}
+{_gold_of("m1_merged", "TIMESTAMPTZ '2022-06-04 12:00:00+00'")}
+"""
+
+RELOAD_REVISED_FEED_SQL = f"""
+WITH {_GIVEN_BRONZE}, {_RANKED_FILES},
+second AS (SELECT * EXCLUDE (r, n) FROM ranked WHERE r = least(2, n)),
+newest AS (SELECT * EXCLUDE (r, n) FROM ranked WHERE r = 1),
+{_landed_ctes("a_", "second")},
+{_merge_ctes("m1_", "given", "a_staged", "2022-06-04 12:00:00.000", "2022-06-04")},
+{_landed_ctes("b_", "newest")},
+{_merge_ctes("m2_", "m1_merged", "b_staged", "2022-06-05 12:00:00.000", "2022-06-05")}
+{_gold_of("m2_merged", "TIMESTAMPTZ '2022-06-05 12:00:00+00'")}
+"""
+
+BACKFILL_LANDED_FILES_SQL = f"""
+WITH {_landed_ctes("a_", "landed_files")},
+tuples AS (SELECT DISTINCT file_id, feed, landed_at, {_FIELDS} FROM a_staged),
+skipped AS (
+  SELECT DISTINCT file_id FROM (SELECT file_id FROM tuples GROUP BY file_id, ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO HAVING count(*) > 1)
+),
+applied AS (SELECT * FROM tuples WHERE file_id NOT IN (SELECT file_id FROM skipped)),
+final AS (
+  SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS load_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY feed, ANO, MES, UNIDADE_DA_FEDERACAO, PRODUTO
+                                     ORDER BY landed_at DESC, file_id DESC) AS rn FROM applied)
+  WHERE rn = 1
+)
+{_gold_of("final", "(SELECT max(landed_at) FROM landed_files)")}
+"""

@@ -23,6 +23,9 @@ CASES = [
     (layers.scan_typed_with_na_tokens, layers.SCAN_TYPED_WITH_NA_TOKENS_SQL),
     (layers.dynamic_partition_overwrite, layers.DYNAMIC_PARTITION_OVERWRITE_SQL),
     (layers.publish_gold_jdbc, layers.PUBLISH_GOLD_JDBC_SQL),
+    (layers.refresh_all_layers_job, layers.REFRESH_ALL_LAYERS_SQL),
+    (layers.reload_revised_feed, layers.RELOAD_REVISED_FEED_SQL),
+    (layers.backfill_landed_files, layers.BACKFILL_LANDED_FILES_SQL),
 ]
 
 
