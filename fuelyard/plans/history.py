@@ -756,3 +756,25 @@ SELECT CAST(d.downloaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, CAST(count
 FROM feed_records r LEFT JOIN feed_deliveries d USING (delivery_id)
 GROUP BY 1
 """
+
+# ISO-8859-1 bytes of each state value rebuilt from its code points, then read as UTF-8.
+MOJIBAKE_REPORT_SQL = """
+WITH v AS (
+  SELECT delivery_id, unidade_da_federacao AS s, count(*) AS n FROM feed_records GROUP BY ALL
+),
+c AS (
+  SELECT *,
+         CASE WHEN s IS NOT NULL AND list_bool_and(list_transform(string_split(s, ''), lambda ch: unicode(ch) < 256))
+              THEN try(decode(from_hex(array_to_string(
+                     list_transform(string_split(s, ''), lambda ch: lpad(to_hex(unicode(ch)), 2, '0')), ''))))
+         END AS fixed
+  FROM v
+),
+g AS (SELECT *, coalesce(fixed IS NOT NULL AND fixed <> s, false) AS garbled FROM c)
+SELECT delivery_id, CAST(sum(n) AS BIGINT) AS n_rows,
+       CAST(sum(n) FILTER (WHERE garbled) AS BIGINT) AS n_garbled,
+       min(s) FILTER (WHERE garbled) AS sample,
+       arg_min(fixed, s) FILTER (WHERE garbled) AS repaired
+FROM g GROUP BY delivery_id
+HAVING sum(n) FILTER (WHERE garbled) > 0
+"""

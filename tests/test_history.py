@@ -29,6 +29,7 @@ CASES = [
     (history.unicode_canonical_names, history.UNICODE_CANONICAL_NAMES_SQL),
     (history.state_region_consistency, history.STATE_REGION_CONSISTENCY_SQL),
     (history.compact_output_job, history.COMPACT_OUTPUT_SQL),
+    (history.mojibake_report, history.MOJIBAKE_REPORT_SQL),
     (deliveries.download_failures, deliveries.DOWNLOAD_FAILURES_SQL),
     (deliveries.late_downloads, deliveries.LATE_DOWNLOADS_SQL),
 ]
@@ -76,3 +77,10 @@ def test_header_drift_flags(spark, tmp_path):
     assert out[3].names[1] == "_MES" and out[3].names[5] == "Vendas_(m3)" and not out[3].same_set
     assert out[4].names[1] == "MES" and out[4].same_order
     assert out[5].collision and not out[5].same_set
+
+
+def test_mojibake_report_matches_sql_where_downloads_were_misdecoded(spark):
+    from conftest import data_root
+
+    tables = str(data_root() / "sf0.1")
+    assert assert_same_rows(history.mojibake_report(spark, tables), tables, history.MOJIBAKE_REPORT_SQL) >= 1
