@@ -95,37 +95,31 @@ def check_consistency(left: DataFrame, right: DataFrame, keys: list[str], measur
 
 
 def tukey_outliers(df: DataFrame, column: str, by: list[str], k: float = 1.5, exact: bool = False,
-                   accuracy: int = 10_000, sketch_min_rows: int = 100) -> DataFrame:
+                   accuracy: int = 10_000) -> DataFrame:
     """Per group: the number of non-NULL values and how many lie outside Tukey's fences
     ``[Q1 - k*IQR, Q3 + k*IQR]`` (a value on a fence passes).
 
-    Exact quartiles interpolate linearly between sorted values (position p*(n-1), 0-based).
-    Approximate quartiles are values of the group whose rank lies within 1% of n of that position:
-    groups of at least ``sketch_min_rows`` values read them from a mergeable quantile sketch (rank
-    error n/accuracy); smaller groups, where a sketch's rank convention alone could miss that bound,
-    take the value at the nearest rank. Quartiles are window aggregates over the group: one shuffle
-    by group and no join back. A group is one monthly series of a state and product, so its size is
-    bounded by the number of months, not by the data volume.
+    Exact quartiles interpolate linearly between sorted values (position p*(n-1), 0-based), as a
+    window aggregate over the group: one shuffle by group and no join back. A group is one monthly
+    series of a state and product, so its size is bounded by the number of months. Approximate
+    quartiles come from ``group_quantiles`` (one sketch aggregation per group, each quartile a value
+    of the group within 1% of n of its position) and are joined back to the values.
     """
     v = df.filter(F.col(column).isNotNull()).select(*by, F.col(column).alias("_v"))
-    w = Window.partitionBy(*by)
     if exact:
+        w = Window.partitionBy(*by)
         fenced = v.select("*", F.percentile("_v", 0.25).over(w).alias("_q1"), F.percentile("_v", 0.75).over(w).alias("_q3"))
     else:
-        ranked = v.select("*", F.count(F.lit(1)).over(w).alias("_n"),
-                          (F.row_number().over(w.orderBy("_v")) - 1).alias("_rank"))
-
-        def nearest(p: float):
-            target = F.round(F.lit(p) * (F.col("_n") - 1))
-            return F.max(F.when(F.col("_rank") == target, F.col("_v"))).over(w)
-
-        sketch = F.percentile_approx("_v", [0.25, 0.75], accuracy).over(w)
-        big = F.col("_n") >= sketch_min_rows
-        fenced = ranked.select(
-            *by, "_v",
-            F.when(big, sketch[0]).otherwise(nearest(0.25)).alias("_q1"),
-            F.when(big, sketch[1]).otherwise(nearest(0.75)).alias("_q3"),
+        from fuelyard.operators.sketches import group_quantiles
+
+        q = group_quantiles(v, "_v", by, [0.25, 0.75], accuracy).select(
+            *[F.col(c).alias(f"_g_{c}") for c in by], F.col("q0").alias("_q1"), F.col("q1").alias("_q3")
         )
+        cond = None
+        for c in by:  # NULL group values form their own group, as in the aggregation
+            eq = v[c].eqNullSafe(q[f"_g_{c}"])
+            cond = eq if cond is None else cond & eq
+        fenced = v.join(q, cond).drop(*[f"_g_{c}" for c in by])
     iqr = F.col("_q3") - F.col("_q1")
     out = (F.col("_v") < F.col("_q1") - k * iqr) | (F.col("_v") > F.col("_q3") + k * iqr)
     return fenced.groupBy(*by).agg(F.count(F.lit(1)).alias("evaluated"), F.count_if(out).alias("failed"))

@@ -35,6 +35,10 @@ def test_tukey_fences_example(spark):
     df = spark.createDataFrame([("g", float(v)) for v in [10, 11, 12, 13, 100]], "g string, v double")
     row = quality.check_anomalies(df, "v", ["g"], exact=True).first()
     assert (row.subject, row.evaluated, row.failed, row.passed) == ("g", 5, 1, False)
+    nulls = df.withColumn("g", F.lit(None).cast("string"))
+    for exact in (True, False):
+        counts = quality.tukey_outliers(nulls, "v", ["g"], exact=exact).first()
+        assert (counts.evaluated, counts.failed) == (5, 1)
 
 
 def _allowed_failures(values: list[float], k: float = 1.5) -> tuple[int, int]:
