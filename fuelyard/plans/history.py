@@ -25,6 +25,7 @@ from fuelyard.operators.sales import (
     clean_sales,
     current_sales_from_records,
     delivery_key_values,
+    successful_records,
 )
 from fuelyard.operators.timeseries import (
     missing_months,
@@ -34,6 +35,9 @@ from fuelyard.operators.timeseries import (
     year_to_date,
 )
 from fuelyard.sources.tables import feed_deliveries, feed_records
+from fuelyard.operators.sketches import approx_distinct, group_quantiles
+from fuelyard.session import run_folder
+from fuelyard.sources.files import compact_output, partition_file_counts
 
 # The derivatives feed's product that reports all diesel together, in NFC form.
 TOTAL_DIESEL_PRODUCT = unicodedata.normalize("NFC", "ÓLEO DIESEL")
@@ -352,9 +356,6 @@ def mojibake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the record history partitioned by download day, one file per partition, and reports
     the rows and files read back per partition."""
-    from fuelyard.session import run_folder
-    from fuelyard.sources.files import compact_output, partition_file_counts
-
     deliveries = feed_deliveries(spark, tables_dir).select("delivery_id", utc_date("downloaded_at").alias("load_date"))
     rows = feed_records(spark, tables_dir).join(deliveries, "delivery_id", "left")
     path = run_folder(spark, "compact-output")
@@ -664,9 +665,6 @@ def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct raw sale keys per feed over its successful downloads, from a HyperLogLog
     sketch (relative standard deviation ``rsd``), with the exact row count."""
-    from fuelyard.operators.sales import successful_records
-    from fuelyard.operators.sketches import approx_distinct
-
     r = successful_records(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir))
     return r.groupBy("feed").agg(
         approx_distinct(["ano", "mes", "unidade_da_federacao", "produto"], rsd).alias("n_keys_approx"),
@@ -676,8 +674,6 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01
 
 def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of monthly state volumes per feed and product."""
-    from fuelyard.operators.sketches import group_quantiles
-
     q = group_quantiles(current_sales_of(spark, tables_dir), "volume", ["feed", "product"], [0.5, 0.9, 0.99])
     return q.select("feed", "product", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
 

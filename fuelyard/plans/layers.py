@@ -8,6 +8,7 @@ its load time fixed, writing into a fresh folder under the session's shared root
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -46,14 +47,22 @@ from fuelyard.schemas import (
 )
 from fuelyard.session import run_folder
 from fuelyard.sources.files import (
+    read_landed_files,
     replace_table,
     scan_csv_partitioned,
     scan_table,
     table_exists,
     write_csv_partitioned,
+    write_jdbc,
     write_table,
 )
-from fuelyard.sources.landed import quarantined_lines, rejected_files, staging_lines
+from fuelyard.sources.landed import (
+    quarantined_lines,
+    rejected_files,
+    scan_delimited,
+    staging_lines,
+    typed_with_na_tokens,
+)
 from fuelyard.sources.tables import bronze, feed_deliveries, feed_records, landed_files
 
 log = logging.getLogger(__name__)
@@ -290,8 +299,6 @@ def run_pipeline(spark: SparkSession, landing_dir: str, layout: Layout, as_of: s
     """The whole daily flow from a landing folder of raw feed files (``<landing>/<feed>/...``, as
     written by ``fetch_urls``): each feed's newest file goes through staging, bronze, silver and
     gold. Idempotent for the same files and ``as_of``."""
-    from fuelyard.sources.files import read_landed_files
-
     files = newest_file_per_feed(read_landed_files(spark, landing_dir))
     return refresh_all_layers(spark, files, layout, as_of, volume=volume)
 
@@ -490,9 +497,6 @@ def publish_gold_jdbc(spark: SparkSession, tables_dir: str, url: str | None = No
     Without ``url``, an in-memory embedded Derby database (shipped with Spark, private to this JVM)
     stands in for the serving database.
     """
-    from fuelyard.sources.files import write_jdbc
-    import uuid
-
     url = url or f"jdbc:derby:memory:fuelyard_{uuid.uuid4().hex[:8]};create=true"
     gold = gold_rows(silver_rows({f: bronze(spark, tables_dir, f) for f in FEEDS}, FIRST_LOAD))
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby:") else {}
@@ -502,15 +506,11 @@ def publish_gold_jdbc(spark: SparkSession, tables_dir: str, url: str | None = No
 
 def scan_delimited_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file split into a header and one field list per non-blank data line."""
-    from fuelyard.sources.landed import scan_delimited
-
     return scan_delimited(landed_files(spark, tables_dir))
 
 
 def scan_typed_with_na_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files read with 'NA', 'N/D' and '-' as NULL and the year typed as a number."""
-    from fuelyard.sources.landed import typed_with_na_tokens
-
     return typed_with_na_tokens(landed_files(spark, tables_dir))
 
 
