@@ -38,6 +38,7 @@ from fuelyard.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 BLOCK = 2048
 FLUSH_KEYS = 6_000_000
+KEYS_PER_BUCKET = 1_000_000
 BROADCAST_BYTES = 32 << 20
 
 _POSTED = "bucket int, doc bigint, text_key bigint, set_id bigint, n bigint, owners binary, ranks binary, sizes binary, keys binary"
@@ -269,8 +270,9 @@ def _sets_with_company(docs: DataFrame, described: DataFrame, width: int, percen
     return written(found.dropDuplicates(["set_id"]), "sets")
 
 
-def _links(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
+def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between distinct sets that connect everything that all links connect."""
+    buckets = (sets.agg(F.sum("n")).first()[0] or 0) // KEYS_PER_BUCKET + 1
     posted = sets.select("set_id", "spread", "items").mapInArrow(_post_sets(buckets), _POSTED)
     claimed = posted.repartitionById(buckets, "bucket").mapInArrow(_claim, "set_id bigint, pivot bigint, held bigint")
     sizes = sets.select("set_id", "n")
@@ -331,7 +333,7 @@ def jaccard_components(
     posted = texts.mapInArrow(_post_documents(buckets, width), _POSTED)
     described = written(posted.repartitionById(buckets, "bucket").mapInArrow(_count_shared, _COUNTED), "shingled")
     sets = _sets_with_company(texts, described, width, percent)
-    linked = components(_links(sets, buckets, percent)).withColumnRenamed("node", "set_id")
+    linked = components(_links(sets, percent)).withColumnRenamed("node", "set_id")
 
     rows = described.where("n IS NOT NULL")
     named = rows.where("n > 0").groupBy("set_id").agg(F.min("doc").alias("first_doc"))
