@@ -137,8 +137,8 @@ def mixing_rates(
     rated alike, and an empty table gives no rows.
     """
     model = DomainModel(docs if labelled is None else labelled, domain_col, text_col, sample_rows, MARKERS)
-    words = words_of(text_col)
-    rated = docs.drop("tokens", "posteriors", "rate").withColumn("tokens", F.size(words)).withColumn("posteriors", model.posteriors(words))
+    split = docs.drop("tokens", "posteriors", "rate").withColumn("_words", words_of(text_col))
+    rated = split.withColumn("tokens", F.size("_words")).withColumn("posteriors", model.posteriors(F.col("_words"))).drop("_words")
     members = written(rated.select("tokens", "posteriors"), "members")
     shares = [targets.get(d, 0.0) for d in model.domains] if targets else None
     steps = fit_rates(members, len(model.domains), shares, least)
