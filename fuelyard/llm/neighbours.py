@@ -8,6 +8,9 @@ smallest that finds enough of the true neighbours of sample vectors within the s
 
 Nearness is the largest inner product. One more coordinate gives all vectors the same length, so that
 the largest inner product is the smallest distance.
+
+The sample also tells each query a score that twice as many vectors as wanted reach already. Lists other
+than the nearest one report only vectors that reach it, so what the lists send on stays small.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ class CentreGraph:
         self.starts = np.arange(0, len(centres), max(1, len(centres) // 8))
 
     def near(self, query: np.ndarray, ratio: float) -> np.ndarray:
-        """Centres found within ``ratio`` times the distance of the nearest one found."""
+        """Centres within ``ratio`` times the distance of the nearest one found, nearest first."""
         seen = np.full(len(self.centres), np.inf)
         opened = np.zeros(len(self.centres), dtype=bool)
         new = self.starts
@@ -65,7 +68,8 @@ class CentreGraph:
             opened[expand] = True
             new = np.unique(self.links[expand])
             new = new[np.isinf(seen[new])]
-        return np.flatnonzero(seen <= ratio * seen.min())
+        found = np.flatnonzero(seen <= ratio * seen.min())
+        return found[np.argsort(seen[found], kind="stable")]
 
     def lists_of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The posting lists that store each vector: the nearest, and others about as near."""
@@ -118,7 +122,7 @@ def _search(top: int):
         ids = vectors.column("vec_id").to_numpy()
         if len(ids) and queries.num_rows:
             x, q = matrix(vectors.column("vector")), matrix(queries.column("vector"))
-            query_ids = queries.column("query_id").to_numpy()
+            query_ids, floors = queries.column("query_id").to_numpy(), queries.column("least").to_numpy()
             for at in range(0, len(q), 512):
                 rough = q[at : at + 512] @ x.T
                 for i, row in enumerate(rough, at):
@@ -126,6 +130,7 @@ def _search(top: int):
                     k = min(top, len(ids))
                     edge = np.partition(row, len(row) - k)[len(row) - k]
                     some = np.flatnonzero((row >= edge - 1e-9 * (1 + abs(edge))) & (row > -np.inf)) if edge > -np.inf else np.flatnonzero(row > -np.inf)
+                    some = some[row[some] >= floors[i] - 1e-9 * (1 + abs(floors[i]))] if floors[i] > -np.inf else some
                     exact = np.sum(x[some] * q[i], axis=1)
                     best = best_rows(exact, ids[some], top)
                     out.append((np.full(len(best), query_ids[i]), ids[some[best]], exact[best]))
@@ -173,19 +178,26 @@ def nearest_vectors(
                 yield pa.record_batch([part.column("vec_id"), part.column("vector"), pa.array(lists, pa.list_(pa.int32()))], names=["vec_id", "vector", "lists"])
 
     def choose(batches):
+        enough = 2 * top + 1
         for batch in batches:
-            q = matrix(batch.column("vector"))
-            q = np.hstack([q / np.sqrt(np.einsum("ij,ij->i", q, q))[:, None], np.zeros((len(q), 1))])
-            lists = [graph.near(x, ratio) for x in q]
-            yield pa.record_batch([batch.column("vec_id"), batch.column("vector"), pa.array(lists, pa.list_(pa.int32()))], names=["vec_id", "vector", "lists"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                q = matrix(part.column("vector"))
+                least = np.full(len(q), -np.inf)
+                if len(sample) > enough:
+                    least = longest * np.partition(q @ sample[:, :-1].T, len(sample) - enough, axis=1)[:, len(sample) - enough]
+                flat = np.hstack([q / np.sqrt(np.einsum("ij,ij->i", q, q))[:, None], np.zeros((len(q), 1))])
+                lists = pa.array([graph.near(x, ratio) for x in flat], pa.list_(pa.int32()))
+                yield pa.record_batch([part.column("vec_id"), part.column("vector"), lists, pa.array(least)], names=["vec_id", "vector", "lists", "least"])
 
     kind = whole.schema["vector"].dataType.simpleString()
     schema = f"vec_id bigint, vector {kind}, lists array<int>"
     stored = written(whole.mapInArrow(index, schema).select("vec_id", "vector", F.explode("lists").alias("list")), "lists")
     parts = stored.groupBy("list").agg(F.ceil(F.count("*") / (4 * list_size)).cast("int").alias("parts"))
     left = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
-    queries = whole.where(F.col("vec_id") % query_every == 0).mapInArrow(choose, schema)
-    queries = queries.select(F.col("vec_id").alias("query_id"), "vector", F.explode("lists").alias("list"))
+    queries = whole.where(F.col("vec_id") % query_every == 0).mapInArrow(choose, f"{schema}, least double")
+    queries = queries.select(F.col("vec_id").alias("query_id"), "vector", "least", F.posexplode("lists").alias("place", "list"))
+    queries = queries.withColumn("least", F.when(F.col("place") == 0, float("-inf")).otherwise(F.col("least"))).drop("place")
     right = queries.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     found = left.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_search(top), result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
