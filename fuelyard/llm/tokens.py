@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -15,7 +14,6 @@ VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 CACHED_WORDS = 1_000_000
-_WIDE_SPACE = re.compile(r"\s | \s")
 
 
 def default_folder() -> str:
@@ -31,6 +29,26 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Words(dict):
+    """Ids of words as they stand after a single blank; None for words that white space touches."""
+
+    def __init__(self, plain: tiktoken.Encoding) -> None:
+        super().__init__()
+        self.plain = plain
+
+    def __missing__(self, word: str) -> bytes | None:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        touched = not word or word[0].isspace() or word[-1].isspace()
+        self[word] = ids = None if touched else _packed(self.plain.encode_ordinary(" " + word))
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit token ids.
 
@@ -44,30 +62,19 @@ class TextEncoder:
         self.folder = folder
         self.plain = encoding(folder)
         self.full: Tokenizer | None = None
-        self.known: dict[str, bytes] = {}
-
-    def _bytes(self, text: str) -> bytes:
-        return np.array(self.plain.encode_ordinary(text), dtype="<u4").tobytes()
+        self.known = _Words(self.plain)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if END_OF_TEXT in text:
             self.full = self.full or Tokenizer.from_file(os.path.join(self.folder, f"{VOCABULARY}.json"))
-            return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if _WIDE_SPACE.search(text):
-            return self._bytes(text)
+            return _packed(self.full.encode(text, add_special_tokens=False).ids)
         first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self._bytes(first) + b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = self._bytes(" " + w)
-            return self._bytes(first) + b"".join([known[w] for w in words])
+        ids = [*map(self.known.__getitem__, words)]
+        if None in ids or first[-1:].isspace():
+            return _packed(self.plain.encode_ordinary(text))
+        return _packed(self.plain.encode_ordinary(first)) + b"".join(ids)
 
 
 @lru_cache(maxsize=2)
