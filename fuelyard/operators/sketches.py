@@ -20,34 +20,25 @@ def approx_distinct(cols: list[str], rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(F.struct(*[F.col(c) for c in cols]), rsd)
 
 
-# Percentages queried for small groups: 0, 1/200, ..., 1. For n < 100 every rank r has a grid point
-# q with ceil(q*n) - 1 = r, because consecutive ranks are more than 1/200 apart in percentage.
+# Percentages read from every sketch: 0, 1/200, ..., 1.
 GRID_STEPS = 200
 
 
-def group_quantiles(df: DataFrame, column: str, by: list[str], probs: list[float], accuracy: int = 10_000,
-                    sketch_min_rows: int = 100) -> DataFrame:
+def group_quantiles(df: DataFrame, column: str, by: list[str], probs: list[float], accuracy: int = 10_000) -> DataFrame:
     """Per group: n and, for each p in ``probs``, a value of the group whose 0-based rank is within
-    1% of n of p*(n-1).
-
-    One aggregation, combined map-side, builds a quantile sketch per group and reads from it both
-    the requested percentages and a fixed grid. Groups of at least ``sketch_min_rows`` values use
-    the requested percentages directly (rank error n/accuracy plus the sketch's ceil(p*n) - 1
-    convention, both within 1% of n). Smaller groups, whose 1% band can be narrower than one rank,
-    take the grid point that lands exactly on the nearest rank round(p*(n-1)); the sketch holds
-    every value of such a group, so that read is exact. No group is sorted or gathered in one place.
+    1% of n of p*(n-1), or within half a rank where 1% of n is less.
+
+    One aggregation, combined map-side, builds a quantile sketch per group and reads a fixed grid of
+    percentages from it. The answer is the grid point next above the nearest rank round(p*(n-1)): the
+    grid is off by at most 1/200 of n and the sketch by n/accuracy, and for fewer than 200 values
+    every rank has a grid point of its own. No group is sorted or gathered in one place.
     """
     grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
     v = df.filter(F.col(column).isNotNull())
-    agg = v.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(column, list(probs) + grid, accuracy).alias("_q"),
-    )
-    n = F.col("n")
+    agg = v.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(column, grid, accuracy).alias("_q"))
     outs = []
     for i, p in enumerate(probs):
-        rank = F.round(F.lit(p) * (n - 1))
-        grid_index = F.floor(rank * GRID_STEPS / n).cast("int") + 1
-        nearest = F.element_at("_q", F.lit(len(probs) + 1) + grid_index)
-        outs.append(F.when(n >= sketch_min_rows, F.col("_q")[i]).otherwise(nearest).alias(f"q{i}"))
+        rank = F.round(F.lit(p) * (F.col("n") - 1))
+        at = F.floor(rank * GRID_STEPS / F.col("n")).cast("int") + 2
+        outs.append(F.element_at("_q", at).alias(f"q{i}"))
     return agg.select(*by, "n", *outs)

@@ -52,13 +52,13 @@ def late_downloads(spark: SparkSession, tables_dir: str, max_lag_hours: int = 72
     """Successful downloads that finished more than ``max_lag_hours`` after publication, and whether
     a newer publication of the same feed was downloaded before them.
 
-    "Overtaken" is a suffix minimum: the earliest download time among deliveries published strictly
-    later, read from a range window over the publication instant. It needs one sort per feed of the
-    download log (one row per download), not a self-join.
+    "Overtaken" compares with the earliest download time among deliveries published strictly later. The
+    window runs from the newest publication backwards, so that this minimum grows row by row and is
+    never computed anew. It needs one sort per feed of the download log (one row per download).
     """
     ok = feed_deliveries(spark, tables_dir).filter(F.col("http_status") == 200)
     pub = F.unix_micros("published_at")
-    later = Window.partitionBy("feed").orderBy(pub).rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("feed").orderBy(pub.desc()).rangeBetween(Window.unboundedPreceding, -1)
     lag_us = F.unix_micros("downloaded_at") - pub
     with_next = ok.select(
         "delivery_id", "feed", "published_at", "downloaded_at",

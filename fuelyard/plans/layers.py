@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from fuelyard.functions.expressions import (
     volume_stripped,
 )
 from fuelyard.operators import quality
-from fuelyard.operators.merge import MergeConflict, check_keys, upsert
+from fuelyard.operators.merge import check_keys, upsert
 from fuelyard.operators.transforms import add_constants, rename_columns, restamp, union_feeds
 from fuelyard.schemas import (
     BRONZE_SCHEMA,
@@ -99,12 +99,23 @@ def stage_rows(files: DataFrame, as_of: str | datetime) -> DataFrame:
 def load_staging(spark: SparkSession, files: DataFrame, layout: Layout, as_of: str | datetime) -> StagingResult:
     """Landed files to the staging layer: headers cleaned, lines split, rows stamped, written as
     delimited files with a header partitioned by feed and load day (replacing earlier content).
-    Rejected files and quarantined lines are returned beside the rows."""
+    Rejected files and quarantined lines are written beside the rows, with their reasons."""
     path = layout.path("staging")
     write_csv_partitioned(stage_rows(files, as_of), path, ["feed", "load_date"])
     schema = T.StructType(STAGING_SCHEMA.fields + [T.StructField("feed", T.StringType())])
     rows = scan_csv_partitioned(spark, path, schema)
-    return StagingResult(rows, rejected_files(files), quarantined_lines(files))
+    rejected = rejected_files(files).join(files.select("file_id", "feed"), "file_id")
+    return StagingResult(
+        rows,
+        write_report(rejected, layout.path("rejected_files")),
+        write_report(quarantined_lines(files), layout.path("quarantined_lines")),
+    )
+
+
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Writes a report of a load (replacing the one before) and returns it as written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -116,7 +127,7 @@ class FeedLoad:
     """What a bronze load did to one feed."""
 
     feed: str
-    status: str  # created, merged, failed (conflicting batch) or skipped (empty batch)
+    status: str  # created, merged, failed (conflicting batch), rejected (file) or skipped (no rows)
     detail: str = ""
     table: DataFrame | None = field(default=None, repr=False)
 
@@ -146,7 +157,7 @@ def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout,
     keys = list(keys or FEEDS[feed].keys)
     path = layout.path("bronze", feed)
     exists = table_exists(spark, path)
-    target = scan_table(spark, path, layout.fmt) if exists else initial
+    target = scan_table(spark, path, layout.fmt, BRONZE_SCHEMA) if exists else initial
     check_keys(keys, rows, *([target] if target is not None else []))
     batch = merge_source(rows)
     n_keys, conflicted = batch_profile(batch, keys)
@@ -160,24 +171,24 @@ def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout,
     stamped = batch.withColumns({"created_at": F.lit(created_at), "load_date": F.lit(load_date)})
     if target is None:
         write_table(stamped, path, layout.partition_by, layout.fmt)
-        return FeedLoad(feed, "created", "", scan_table(spark, path, layout.fmt))
+        return FeedLoad(feed, "created", "", scan_table(spark, path, layout.fmt, BRONZE_SCHEMA))
     target = target.select(*BRONZE_SCHEMA.names)
     merged = upsert(target, stamped.select(*target.columns), keys, null_safe=True, check=False)
     if exists:
         return FeedLoad(feed, "merged", "", replace_table(spark, merged, path, layout.partition_by, layout.fmt))
     write_table(merged, path, layout.partition_by, layout.fmt)
-    return FeedLoad(feed, "merged", "", scan_table(spark, path, layout.fmt))
+    return FeedLoad(feed, "merged", "", scan_table(spark, path, layout.fmt, BRONZE_SCHEMA))
 
 
 def keep_bronze(spark: SparkSession, feed: str, layout: Layout, initial: DataFrame | None) -> DataFrame | None:
     """The feed's bronze table as it stands, placing ``initial`` in the layout if it has none yet."""
     path = layout.path("bronze", feed)
     if table_exists(spark, path):
-        return scan_table(spark, path, layout.fmt)
+        return scan_table(spark, path, layout.fmt, BRONZE_SCHEMA)
     if initial is None:
         return None
     write_table(initial.select(*BRONZE_SCHEMA.names), path, layout.partition_by, layout.fmt)
-    return scan_table(spark, path, layout.fmt)
+    return scan_table(spark, path, layout.fmt, BRONZE_SCHEMA)
 
 
 def newest_delivery_rows(records: DataFrame, deliveries: DataFrame, feed: str) -> DataFrame:
@@ -206,7 +217,7 @@ def silver_rows(bronze_tables: Mapping[str, DataFrame], as_of: str | datetime, v
     """The typed silver table: both feeds by column name, restamped, with month code, month date,
     volume (``decimal_comma`` by default, ``stripped`` for the original parser) and unit."""
     parse = {"decimal_comma": volume_decimal_comma, "stripped": volume_stripped}[volume]
-    u = union_feeds({k: v.select(*BRONZE_SCHEMA.names) for k, v in bronze_tables.items()})
+    u = union_feeds(bronze_tables).select(*BRONZE_SCHEMA.names)
     u = restamp(u.drop("created_at"), as_of)
     u = u.withColumns(
         {
@@ -237,19 +248,16 @@ def load_silver(spark: SparkSession, layout: Layout, as_of: str | datetime, volu
     """The bronze tables of a layout to its silver table (replacing earlier content). Feeds without
     a bronze table yet are left out."""
     feeds = [f for f in (feeds or list(FEEDS)) if table_exists(spark, layout.path("bronze", f))]
-    if not feeds:
-        raise ValueError(f"no bronze table under {layout.path('bronze')}")
-    tables = {f: scan_table(spark, layout.path("bronze", f), layout.fmt) for f in feeds}
-    path = layout.path("silver")
-    write_table(silver_rows(tables, as_of, volume), path, layout.partition_by, layout.fmt)
-    return scan_table(spark, path, layout.fmt)
+    tables = {f: scan_table(spark, layout.path("bronze", f), layout.fmt, BRONZE_SCHEMA) for f in feeds}
+    tables = tables or {"none": spark.createDataFrame([], BRONZE_SCHEMA)}
+    return replace_table(spark, silver_rows(tables, as_of, volume), layout.path("silver"), layout.partition_by, layout.fmt)
 
 
 def load_gold(spark: SparkSession, layout: Layout) -> DataFrame:
     """The silver table of a layout to its gold table (replacing earlier content)."""
-    path = layout.path("gold")
-    write_table(gold_rows(scan_table(spark, layout.path("silver"), layout.fmt)), path, layout.partition_by, layout.fmt)
-    return scan_table(spark, path, layout.fmt).select(*GOLD_SCHEMA.names)
+    silver = scan_table(spark, layout.path("silver"), layout.fmt, SILVER_SCHEMA)
+    gold = replace_table(spark, gold_rows(silver), layout.path("gold"), layout.partition_by, layout.fmt)
+    return gold.select(*GOLD_SCHEMA.names)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -265,11 +273,13 @@ class RefreshResult:
 def newest_file_per_feed(files: DataFrame, rank: int = 1) -> DataFrame:
     """Each feed's ``rank``-th newest landed file by landed_at (tie: larger file_id); a feed with
     fewer files uses its oldest."""
-    w = Window.partitionBy("feed").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    n = Window.partitionBy("feed")
-    ranked = files.select("file_id", "feed", F.row_number().over(w).alias("_r"), F.count(F.lit(1)).over(n).alias("_n"))
-    chosen = ranked.filter(F.col("_r") == F.least(F.lit(rank), F.col("_n"))).select("file_id")
-    return files.join(chosen, "file_id", "left_semi")
+    at = F.struct("landed_at", "file_id")
+    chosen = files.groupBy("feed").agg(F.max(at).alias("chosen"))
+    for _ in range(rank - 1):
+        before = F.max(F.when(at < F.col("chosen"), at)).alias("before")
+        older = files.join(chosen, "feed").groupBy("feed", "chosen").agg(before)
+        chosen = older.select("feed", F.coalesce("before", "chosen").alias("chosen"))
+    return files.join(chosen.select("chosen.file_id"), "file_id", "left_semi")
 
 
 def refresh_all_layers(spark: SparkSession, files: DataFrame, layout: Layout, as_of: str | datetime,
@@ -289,7 +299,10 @@ def refresh_all_layers(spark: SparkSession, files: DataFrame, layout: Layout, as
     loads: dict[str, FeedLoad] = {}
     for feed in feeds:
         rows = staged.rows.filter((F.col("feed") == feed) & (F.col("load_date") == F.lit(load_date)))
-        loads[feed] = load_bronze(spark, feed, rows, layout, as_of, initial=initial.get(feed))
+        load = load_bronze(spark, feed, rows, layout, as_of, initial=initial.get(feed))
+        if load.status == "skipped" and (why := staged.rejected.filter(F.col("feed") == feed).first()):
+            load = FeedLoad(feed, "rejected", f"file {why['file_id']}: {why['reason']}", load.table)
+        loads[feed] = load
     load_silver(spark, layout, as_of, volume, feeds=feeds)
     return RefreshResult(load_gold(spark, layout), loads)
 
@@ -336,7 +349,7 @@ def load_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = Layout(run_folder(spark, "load-silver"))
     tables = {f: bronze(spark, tables_dir, f) for f in FEEDS}
     write_table(silver_rows(tables, FIRST_LOAD), layout.path("silver"), layout.partition_by, layout.fmt)
-    return scan_table(spark, layout.path("silver")).select(*SILVER_SCHEMA.names)
+    return scan_table(spark, layout.path("silver"), schema=SILVER_SCHEMA).select(*SILVER_SCHEMA.names)
 
 
 def load_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +357,7 @@ def load_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = Layout(run_folder(spark, "load-gold"))
     tables = {f: bronze(spark, tables_dir, f) for f in FEEDS}
     write_table(gold_rows(silver_rows(tables, FIRST_LOAD)), layout.path("gold"), layout.partition_by, layout.fmt)
-    return scan_table(spark, layout.path("gold")).select(*GOLD_SCHEMA.names)
+    return scan_table(spark, layout.path("gold"), schema=GOLD_SCHEMA).select(*GOLD_SCHEMA.names)
 
 
 def silver_parity_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,7 +367,8 @@ def silver_parity_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_feeds_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both bronze tables by column name, tagged with their feed."""
-    return union_feeds({f: bronze(spark, tables_dir, f).select(*BRONZE_SCHEMA.names) for f in FEEDS}, source_col="feed")
+    tagged = union_feeds({f: bronze(spark, tables_dir, f) for f in FEEDS}, source_col="feed")
+    return tagged.select(*BRONZE_SCHEMA.names, "feed")
 
 
 def annual_sales_from(gold: DataFrame) -> DataFrame:
@@ -390,16 +404,12 @@ def parser_difference_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def upsert_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the newest oil download into bronze_oil with plain key equality (NULL keys never
-    match). When two source rows match one target row the merge is refused and no rows return."""
+    match). When two source rows match one target row the job fails with ``MergeConflict``."""
     target = bronze(spark, tables_dir, "oil").select(*BRONZE_SCHEMA.names)
     rows = newest_delivery_rows(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir), "oil")
     created_at, load_date = stamp_values(FIRST_LOAD)
     source = merge_source(rows).withColumns({"created_at": F.lit(created_at), "load_date": F.lit(load_date)})
-    try:
-        return upsert(target, source, SALE_KEY, null_safe=False, check=True)
-    except MergeConflict as err:
-        log.error("upsert refused: %s", err)
-        return spark.createDataFrame([], BRONZE_SCHEMA)
+    return upsert(target, source, SALE_KEY, null_safe=False, check=True)
 
 
 def check_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,18 +474,20 @@ def backfill(spark: SparkSession, files: DataFrame, layout: Layout) -> BackfillR
     for feed in FEEDS:
         write_table(final.filter(F.col("feed") == feed).drop("feed"), layout.path("bronze", feed),
                     layout.partition_by, layout.fmt)
-    latest_us = files.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+    latest_us = files.agg(F.max(F.unix_micros("landed_at"))).first()[0] or 0
     load_silver(spark, layout, datetime.fromtimestamp(latest_us / 1_000_000, tz=timezone.utc))
     skipped = conflicting.withColumn("reason", F.lit("batch repeats a key with different values"))
-    return BackfillResult(load_gold(spark, layout), rejected_files(files), skipped)
+    return BackfillResult(
+        load_gold(spark, layout),
+        write_report(rejected_files(files), layout.path("rejected_files")),
+        write_report(skipped, layout.path("skipped_files")),
+    )
 
 
 def backfill_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze, silver and gold rebuilt from every landed file, each under its own load time."""
     layout = Layout(run_folder(spark, "backfill"))
-    result = backfill(spark, landed_files(spark, tables_dir), layout)
-    log.info("backfill: %d files rejected, %d skipped", result.rejected.count(), result.skipped.count())
-    return result.gold
+    return backfill(spark, landed_files(spark, tables_dir), layout).gold
 
 
 def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -15,10 +16,13 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables and checkpoints go there, because on a cluster every executor must see them. When
-    the session has no such folder (a local run or a test), one is created and set on the session.
+    a local session has no such folder (a test, a laptop), one is created and set on the session; on a
+    cluster that is an error, since every executor would write to a disk of its own.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fuelyard-")
         log.warning("spark.checkpoint.dir is unset; using %s for this session", root)
         spark.sparkContext.setCheckpointDir(root)

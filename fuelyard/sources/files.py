@@ -106,20 +106,37 @@ def write_table(df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("lo
     )
 
 
-def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current contents of a table by path."""
-    return spark.read.format(fmt).load(path)
+def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """The current contents of a table by path. With a ``schema``, a table without rows can be read too."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema is not None else reader).load(path)
+
+
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Finishes what a stop inside ``replace_table`` left open: if the table is gone and its earlier
+    contents still stand aside, the latest of them move back, so that no row is lost."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.exists(target.getParent()):
+        return
+    aside = [s for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(f"{target.getName()}.old-")]
+    if aside and not fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), target):
+        raise OSError(f"could not restore {path}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists and holds data: some entry whose name does not start with '_'
-    or '.', so a folder left with only ``_temporary`` by a failed write does not count."""
+    """Whether a table was written to a folder, be it without rows. A folder left with only
+    ``_temporary`` by a failed write does not count; a table moved aside when a replacement was
+    stopped is restored first."""
+    restore_table(spark, path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("load_date",),
@@ -129,9 +146,10 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] |
     Parquet has no transactions, and overwriting a path the same plan reads would empty it. So the
     new contents are written to a sibling folder first; only once that write has succeeded is the
     old folder moved aside, the new one moved in and the old one deleted. A failed write leaves the
-    old table readable. One writer at a time is assumed; users who need atomic commits should pick a
+    old table readable, and a stop between the two moves is mended by ``restore_table``. One writer at a time is assumed; users who need atomic commits should pick a
     table format that has them.
     """
+    restore_table(spark, path)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -149,7 +167,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] |
         raise OSError(f"could not move the new contents into {path}")
     if had_old:
         fs.delete(retired, True)
-    return scan_table(spark, path, fmt)
+    return scan_table(spark, path, fmt, df.schema)
 
 
 def compact_output(df: DataFrame, by: list[str], files_per_partition: int = 1) -> DataFrame:

@@ -102,3 +102,16 @@ def test_group_quantiles_pick_the_nearest_rank_in_small_groups(spark):
     assert (out["b"].q0, out["b"].q1) == (7.0, 7.0)
     # n = 10: positions 4.5, 8.1 and 2.25 round to ranks 5, 8 and 2.
     assert out["c"].q0 == 6.0 and out["c"].q1 == 9.0 and out["c"].q2 == 3.0
+
+
+def test_group_quantiles_follow_one_rule_at_every_size(spark):
+    from fuelyard.operators.sketches import group_quantiles
+
+    sizes = [1, 2, 50, 99, 100, 101, 199, 200, 1000, 4001]
+    df = spark.createDataFrame([(n, float(i * 7919 % n)) for n in sizes for i in range(n)], "g int, v double")
+    probs = [0.25, 0.5, 0.9, 0.99]
+    for r in group_quantiles(df, "v", ["g"], probs).collect():
+        values = sorted(float(i * 7919 % r.g) for i in range(r.g))
+        for i, p in enumerate(probs):
+            rank = values.index(r[f"q{i}"])
+            assert abs(rank - p * (r.g - 1)) <= max(0.01 * r.g, 0.5), (r.g, p, rank)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fuelyard.operators.merge import MergeConflict
 from fuelyard.plans import layers
 from oracle import assert_same_rows
 
@@ -34,6 +35,14 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert assert_same_rows(job(spark, sf001), sf001, sql) > 0
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+ODD_CASES = [c for c in CASES if c[0] is not layers.upsert_plain]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_plain_upsert_refuses_a_conflicting_batch(spark, odd):
+    with pytest.raises(MergeConflict):
+        layers.upsert_plain(spark, odd)

@@ -206,3 +206,94 @@ def test_fetch_reads_file_urls(spark, tmp_path):
     assert out["oil"].n_bytes == len(OIL.encode()) and out["oil"].error is None
     assert open(out["oil"].path, encoding="utf-8").read() == OIL
     assert out["diesel"].path is None and out["diesel"].error
+
+
+def stopped_move(path):
+    """Leaves a table as a stop between the two moves of its replacement does."""
+    os.rename(path, f"{path}.old-0123456789ab")
+    assert not os.path.exists(path)
+
+
+def test_bronze_survives_a_stop_while_it_is_replaced(spark, layout):
+    layers.refresh_all_layers(spark, landed(spark, (1, "oil", OIL), (2, "diesel", DIESEL)), layout, "2022-06-04 12:00:00")
+    stopped_move(layout.path("bronze", "oil"))
+    result = layers.refresh_all_layers(spark, landed(spark, (3, "oil", RELOAD_OIL)), layout, "2022-06-05 12:00:00")
+    assert result.loads["oil"].status == "merged" and result.loads["diesel"].status == "skipped"
+    assert result.gold.count() == len(GOLDEN) + 1
+
+
+def test_streamed_table_survives_a_stop_while_it_is_replaced(spark, tmp_path):
+    from fuelyard.streaming.records import upsert_table
+
+    path = str(tmp_path / "current")
+    upsert_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, ["k"])
+    stopped_move(path)
+    upsert_table(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), path, ["k"])
+    assert {tuple(r) for r in io.scan_table(spark, path).collect()} == {(1, "a"), (2, "c"), (3, "d")}
+
+
+def test_failed_gold_write_keeps_the_old_table(spark, layout):
+    layers.refresh_all_layers(spark, landed(spark, (1, "oil", OIL)), layout, "2022-06-04 12:00:00")
+    broken = layers.gold_rows(io.scan_table(spark, layout.path("silver"))).withColumn("uf", F.raise_error(F.lit("made to fail")))
+    with pytest.raises(Exception, match="made to fail"):
+        io.replace_table(spark, broken, layout.path("gold"))
+    assert io.scan_table(spark, layout.path("gold")).count() == 4
+
+
+def test_reports_of_rejected_files_and_quarantined_lines(spark, layout):
+    files = landed(spark, (1, "oil", "A;B\n1;2\n"), (2, "diesel", DIESEL + "too;short\n"))
+    result = layers.refresh_all_layers(spark, files, layout, "2022-06-04 12:00:00")
+    assert result.loads["oil"].status == "rejected" and "header" in result.loads["oil"].detail
+    assert [r.file_id for r in spark.read.parquet(layout.path("rejected_files")).collect()] == [1]
+    reasons = {(r.file_id, r.reason) for r in spark.read.parquet(layout.path("quarantined_lines")).collect()}
+    assert reasons == {(1, "header"), (2, "field_count")}
+
+
+def test_layers_accept_tables_without_rows(spark, layout):
+    nothing = landed(spark, (1, "oil", OIL)).limit(0)
+    assert layers.refresh_all_layers(spark, nothing, layout, "2022-06-04 12:00:00").gold.count() == 0
+    assert layers.backfill(spark, nothing, layout).gold.count() == 0
+    assert layers.load_silver(spark, layout, "2022-06-04 12:00:00").count() == 0
+
+
+def test_union_refuses_tables_with_different_columns(spark):
+    from fuelyard.schemas import BRONZE_SCHEMA
+
+    plain = spark.createDataFrame([], BRONZE_SCHEMA)
+    with pytest.raises(ValueError):
+        layers.silver_rows({"oil": plain, "diesel": plain.withColumn("EXTRA", F.lit(1))}, "2022-06-04 12:00:00")
+
+
+def test_second_newest_of_three_files(spark):
+    files = landed(spark, (1, "oil", OIL), (2, "oil", OIL), (3, "oil", OIL), (4, "diesel", DIESEL))
+    chosen = [{r.file_id for r in layers.newest_file_per_feed(files, rank).collect()} for rank in (1, 2, 3, 4)]
+    assert chosen == [{3, 4}, {2, 4}, {1, 4}, {1, 4}]
+
+
+def test_from_urls_to_gold(spark, tmp_path, layout):
+    from fuelyard.sources.fetch import fetch_urls
+
+    items = []
+    for host, feed, text in (("a", "oil", OIL), ("b", "oil", RELOAD_OIL), ("c", "diesel", DIESEL)):
+        (tmp_path / host).mkdir()
+        (tmp_path / host / "sales.csv").write_text(text, encoding="utf-8")
+        items.append((feed, (tmp_path / host / "sales.csv").as_uri(), "sales.csv"))
+    landing = f"file:{tmp_path}/landing"
+    fetched = fetch_urls(spark.createDataFrame(items, "feed string, url string, file_name string"), landing).collect()
+    assert len({r.path for r in fetched}) == 3 and not any(r.error for r in fetched)
+    assert io.read_landed_files(spark, landing).count() == 3
+    result = layers.run_pipeline(spark, landing, layout, "2022-06-04 12:00:00")
+    assert result.loads["oil"].status == result.loads["diesel"].status == "created" and result.gold.count() >= 5
+
+
+def test_late_downloads_and_whether_they_were_overtaken(spark, tmp_path):
+    from fuelyard.plans.deliveries import late_downloads
+
+    def day(n: int) -> dt.datetime:
+        return dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+
+    rows = [(1, "oil", day(0), day(9), 200), (2, "oil", day(5), day(6), 200), (3, "oil", day(5), day(12), 200),
+            (4, "oil", day(7), day(13), 200), (5, "diesel", day(8), day(8), 200), (6, "oil", day(8), day(8), 500)]
+    log = spark.createDataFrame(rows, "delivery_id bigint, feed string, published_at timestamp, downloaded_at timestamp, http_status int")
+    log.write.parquet(f"{tmp_path}/feed_deliveries.parquet")
+    assert {r.delivery_id: r.overtaken for r in late_downloads(spark, str(tmp_path)).collect()} == {1: True, 3: False, 4: False}

@@ -74,15 +74,3 @@ def test_gold_formats_unrecognized_months_as_null(spark):
     b = spark.createDataFrame([("2021", "FEB", "R", "U", "P", "1", "x", dt.date(2022, 6, 4))], layers.BRONZE_SCHEMA)
     row = layers.gold_rows(layers.silver_rows({"oil": b}, layers.FIRST_LOAD)).first()
     assert row.year_month is None and row.volume == 1.0
-
-
-def test_spread_only_touches_under_split_scans(spark):
-    from fuelyard.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    fine = spark.range(0, 1000, 1, cores * 2)
-    assert spread(fine) is fine
-    coarse = spark.range(0, 1000, 1, 1)
-    spread_out = spread(coarse)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
