@@ -41,11 +41,14 @@ class DomainModel:
     """Marker words of every domain, and how many of them documents of each domain hold on average."""
 
     def __init__(self, labelled: DataFrame, domain_col: str, text_col: str, sample_rows: int, markers: int) -> None:
-        """Learns from about ``sample_rows`` labelled rows, chosen by a hash of their text."""
-        known = labelled.where(F.col(domain_col).isNotNull()).select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
+        """Learns from about ``sample_rows`` labelled rows, chosen by a hash of the row, so that copies of one text are sampled like other rows."""
+        whole_row = F.xxhash64(F.to_json(F.struct(*(c for c in labelled.columns if c != text_col))), text_col)
+        known = labelled.where(F.col(domain_col).isNotNull()).select(
+            F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"), whole_row.alias("draw")
+        )
         rows = known.count()
         if rows > sample_rows:
-            known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample_rows / rows * (1 << 20)))
+            known = known.where(F.pmod("draw", F.lit(1 << 20)) < int(sample_rows / rows * (1 << 20)))
         sample = written(known.select("domain", F.array_distinct(words_of("text")).alias("words")), "labelled")
         self.sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().orderBy("domain").collect()}
         self.domains = list(self.sizes)

@@ -109,14 +109,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
     """A model from at most ``per_class`` labelled documents of either quality, none of them held out.
 
     The sample is the labelled ids with the smallest hashes, so it does not depend on row order. Without
-    labelled documents of both qualities there is no model.
+    labelled documents of both qualities there is no model. Of rows that repeat an id, one text is used.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     ids = usable.select("doc_id", "quality").distinct()
     order = F.xxhash64("doc_id")
     chosen = [ids.where(F.col("quality") == q).orderBy(order, "doc_id").limit(per_class) for q in (0, 1)]
     texts = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text <> ''")
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy(order, "doc_id", "text").collect()
+    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = found.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).orderBy(order, "doc_id", "quality").collect()
     return fit_quality([r.text for r in rows if r.quality == 1], [r.text for r in rows if r.quality == 0])
 
 
