@@ -10,7 +10,7 @@ from fuelyard.schemas import FEED_FIELDS
 from fuelyard.sources.tables import feed_deliveries
 
 
-def header_names(header: Column | str, sep: str = ";") -> Column:
+def header_names(header: Column | str, sep: str | Column = ";") -> Column:
     """The cleaned names of a header line: split on ``sep``, each name with spaces turned to '_',
     then NFKD, then non-ASCII characters removed. Case is kept.
 

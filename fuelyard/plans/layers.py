@@ -37,6 +37,7 @@ from fuelyard.schemas import (
     BRONZE_SCHEMA,
     FEED_FIELDS,
     FEEDS,
+    Feed,
     GOLD_SCHEMA,
     SALE_KEY,
     SILVER_NAMES,
@@ -154,7 +155,7 @@ def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout,
     layout has no table but ``initial`` holds the feed's earlier bronze rows (kept elsewhere), the
     merge starts from those and writes its result into the layout.
     """
-    keys = list(keys or FEEDS[feed].keys)
+    keys = list(keys or FEEDS.get(feed, Feed(feed)).keys)
     path = layout.path("bronze", feed)
     exists = table_exists(spark, path)
     target = scan_table(spark, path, layout.fmt, BRONZE_SCHEMA) if exists else initial
@@ -450,7 +451,13 @@ class BackfillResult:
     skipped: DataFrame
 
 
-def backfill(spark: SparkSession, files: DataFrame, layout: Layout) -> BackfillResult:
+def latest_arrival(files: DataFrame) -> datetime:
+    """When the last of the landed files arrived; without files, the epoch."""
+    latest_us = files.agg(F.max(F.unix_micros("landed_at"))).first()[0] or 0
+    return datetime.fromtimestamp(latest_us / 1_000_000, tz=timezone.utc)
+
+
+def backfill(spark: SparkSession, files: DataFrame, layout: Layout, feeds: list[str] | None = None) -> BackfillResult:
     """Rebuilds bronze, silver and gold from nothing by replaying landed files in arrival order.
 
     Replaying file after file into an initially empty table leaves, for every key, the tuple of the
@@ -471,11 +478,11 @@ def backfill(spark: SparkSession, files: DataFrame, layout: Layout) -> BackfillR
         stamp_text(F.col("w.landed_at")).alias("created_at"),
         utc_date(F.col("w.landed_at")).alias("load_date"),
     )
-    for feed in FEEDS:
+    feeds = feeds or list(FEEDS)
+    for feed in feeds:
         write_table(final.filter(F.col("feed") == feed).drop("feed"), layout.path("bronze", feed),
                     layout.partition_by, layout.fmt)
-    latest_us = files.agg(F.max(F.unix_micros("landed_at"))).first()[0] or 0
-    load_silver(spark, layout, datetime.fromtimestamp(latest_us / 1_000_000, tz=timezone.utc))
+    load_silver(spark, layout, latest_arrival(files), feeds=feeds)
     skipped = conflicting.withColumn("reason", F.lit("batch repeats a key with different values"))
     return BackfillResult(
         load_gold(spark, layout),

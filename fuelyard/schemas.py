@@ -91,14 +91,10 @@ SILVER_NAMES = {
 
 @dataclass(frozen=True)
 class Feed:
-    """One published feed: its name, where it comes from and how its rows are keyed."""
+    """One published feed: its name and how its rows are keyed."""
 
     name: str
-    url: str = ""
-    sep: str = ";"
-    encoding: str = "UTF-8"
     keys: tuple[str, ...] = tuple(SALE_KEY)
-    fields: tuple[str, ...] = tuple(FEED_FIELDS)
 
 
 # The two feeds of monthly fuel sales.

@@ -36,14 +36,14 @@ def _download(url: str, files: fs.FileSystem, target: str, timeout: float) -> in
             files.delete_file(partial)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder's address; an unknown scheme raises."""
     return fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", re.sub(r"^file:/+", "file:///", uri)))
 
 
 def _fetch_partition(landing_dir: str, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, root = _open_folder(landing_dir)
+        files, root = open_folder(landing_dir)
         for batch in batches:
             out = []
             for feed, url, name in zip(batch["feed"], batch["url"], batch["file_name"]):

@@ -23,6 +23,16 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r\\z", "")
 
 
+def _separator(files: DataFrame, sep: str) -> Column:
+    """The field separator of each file: its own ``separator`` where the files have that column, else ``sep``."""
+    return F.coalesce("separator", F.lit(sep)) if "separator" in files.columns else F.lit(sep)
+
+
+def split_fields(line: Column | str, sep: Column) -> Column:
+    """A line's fields; characters with a meaning in patterns are taken literally."""
+    return F.split(line, F.regexp_replace(sep, r"([^\w\s;,])", r"\\$1"), -1)
+
+
 def file_lines(files: DataFrame, keep: list[str] | None = None, sep: str = ";") -> DataFrame:
     """One row per file with its header line, cleaned header names and the lines after the header.
 
@@ -31,13 +41,14 @@ def file_lines(files: DataFrame, keep: list[str] | None = None, sep: str = ";")
     """
     keep = keep or ["file_id"]
     lines = F.split(F.regexp_replace("content", f"^{BOM}", ""), "\n", -1)
-    f = files.select(*keep, lines.alias("_lines"))
+    f = files.select(*keep, lines.alias("_lines"), _separator(files, sep).alias("_sep"))
     header = _strip_cr(F.element_at("_lines", 1))
-    names = header_names(header, sep)
+    names = header_names(header, F.col("_sep"))
     upper = F.transform(names, lambda n: F.upper(n))
     expected = F.array(*[F.lit(n) for n in FEED_FIELDS])
     return f.select(
         *keep,
+        "_sep",
         header.alias("header_line"),
         names.alias("names"),
         (F.array_sort(upper) == F.array_sort(expected)).alias("accepted"),
@@ -47,24 +58,24 @@ def file_lines(files: DataFrame, keep: list[str] | None = None, sep: str = ";")
     )
 
 
-def explode_lines(parsed: DataFrame, keep: list[str], sep: str = ";") -> DataFrame:
+def explode_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per non-blank line after the header: its 1-based line_no (blank lines counted), the
-    line without its line end, and its fields (split on ``sep``, one enclosing pair of double quotes
+    line without its line end, and its fields (split on the file's separator, one enclosing pair of double quotes
     removed, otherwise unchanged)."""
-    body = parsed.filter("_has_body").select(*keep, F.posexplode("_body").alias("_pos", "_raw"))
+    body = parsed.filter("_has_body").select(*keep, "_sep", F.posexplode("_body").alias("_pos", "_raw"))
     line = _strip_cr(F.col("_raw"))
-    rows = body.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"), line.alias("line"))
+    rows = body.select(*keep, "_sep", (F.col("_pos") + 1).cast("int").alias("line_no"), line.alias("line"))
     rows = rows.filter(F.trim("line") != "")
-    fields = F.transform(F.split("line", sep, -1), lambda x: unquote(x))
-    return rows.withColumn("fields", fields)
+    fields = F.transform(split_fields("line", F.col("_sep")), lambda x: unquote(x))
+    return rows.withColumn("fields", fields).drop("_sep")
 
 
 def scan_delimited(files: DataFrame, sep: str = ";") -> DataFrame:
     """Every landed file split into its header and one field list per non-blank data line,
     whatever the column order or count."""
     parsed = file_lines(files, ["file_id"], sep)
-    header = F.split(F.col("header_line"), sep, -1)
-    lines = explode_lines(parsed.withColumn("header", header), ["file_id", "header"], sep)
+    header = split_fields("header_line", F.col("_sep"))
+    lines = explode_lines(parsed.withColumn("header", header), ["file_id", "header"])
     return lines.select("file_id", "line_no", "header", "fields")
 
 
@@ -73,7 +84,7 @@ def staging_lines(files: DataFrame, keep: list[str] | None = None, sep: str = ";
     empty text as NULL. Repeated lines are all kept."""
     keep = keep or ["file_id"]
     parsed = file_lines(files, keep, sep).filter("accepted")
-    lines = explode_lines(parsed, keep + ["positions"], sep).filter(F.size("fields") == len(FEED_FIELDS))
+    lines = explode_lines(parsed, keep + ["positions"]).filter(F.size("fields") == len(FEED_FIELDS))
     placed = [trim_to_null(F.element_at("fields", F.col(f"positions.{n}"))).alias(n) for n in FEED_FIELDS]
     return lines.select(*keep, "line_no", *placed)
 
@@ -82,7 +93,7 @@ def quarantined_lines(files: DataFrame, sep: str = ";") -> DataFrame:
     """Lines the staging load cannot use: non-blank data lines of accepted files without exactly six
     fields (reason 'field_count'), and one row per rejected file (line_no 0, reason 'header')."""
     parsed = file_lines(files, ["file_id"], sep)
-    bad_lines = explode_lines(parsed.filter("accepted"), ["file_id"], sep).filter(
+    bad_lines = explode_lines(parsed.filter("accepted"), ["file_id"]).filter(
         F.size("fields") != len(FEED_FIELDS)
     ).select("file_id", "line_no", "line", F.size("fields").cast("int").alias("n_fields"),
              F.lit("field_count").alias("reason"))
