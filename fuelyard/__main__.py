@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("lake_dir")
     refresh.add_argument("--as-of", required=True, help="load time, 'yyyy-MM-dd HH:mm:ss' in UTC")
     refresh.add_argument("--volume", default="decimal_comma", choices=["decimal_comma", "stripped"])
-    report = sub.add_parser("report", help="run one report job and write its result as Parquet")
+    report = sub.add_parser("report", help="run one report job and write its result as Parquet to a new folder")
     report.add_argument("name")
     report.add_argument("tables_dir")
     report.add_argument("output_dir")
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     jobs = reports()
     if args.name not in jobs:
         parser.error(f"unknown report {args.name!r}; see 'list'")
-    jobs[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    jobs[args.name](spark, args.tables_dir).write.parquet(args.output_dir)
     return 0
 
 

@@ -14,10 +14,10 @@ columns stay in the key, so a hash collision can never merge two groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelyard.functions.expressions import canonical_name, parse_period, volume_decimal_comma
+from fuelyard.functions.expressions import canonical_name, parse_period, utc_date, volume_decimal_comma
 
 SALE_KEY = ["feed", "year_month", "uf", "product"]
 
@@ -40,6 +40,30 @@ def successful_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return records.join(ok, "delivery_id")
 
 
+def download_chain(deliveries: DataFrame) -> DataFrame:
+    """``(delivery_id, feed, previous_id, next_id)``: each successful download with its neighbours in its
+    feed's order of publication (tie: delivery_id).
+
+    Neighbours are found within a day of publication, and at its two ends among the last and first
+    downloads of the days around it. No task sorts more than a day's log or one row per day.
+    """
+    at = F.struct("published_at", "delivery_id")
+    ok = deliveries.filter(F.col("http_status") == 200).select(
+        "delivery_id", "feed", utc_date("published_at").alias("day"), at.alias("at")
+    )
+    days = ok.groupBy(F.col("feed").alias("of_feed"), F.col("day").alias("of_day")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    by_day = Window.partitionBy("of_feed").orderBy("of_day")
+    around = days.select("of_feed", "of_day", F.lag("last").over(by_day).alias("before"), F.lead("first").over(by_day).alias("after"))
+    inside = Window.partitionBy("feed", "day").orderBy("at")
+    near = ok.withColumns({"previous": F.lag("at").over(inside), "next": F.lead("at").over(inside)})
+    joined = near.join(around, F.col("feed").eqNullSafe(F.col("of_feed")) & F.col("day").eqNullSafe(F.col("of_day")))
+    return joined.select(
+        "delivery_id", "feed",
+        F.coalesce("previous", "before")["delivery_id"].alias("previous_id"),
+        F.coalesce("next", "after")["delivery_id"].alias("next_id"),
+    )
+
+
 def clean_sale_columns(df: DataFrame) -> DataFrame:
     """Adds the cleaned key and value columns to raw records.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelyard.functions.expressions import clean_header_name, month_start
+from fuelyard.functions.expressions import clean_header_name, month_start, utc_date
 from fuelyard.schemas import FEED_FIELDS
 from fuelyard.sources.tables import feed_deliveries
 
@@ -53,17 +53,23 @@ def late_downloads(spark: SparkSession, tables_dir: str, max_lag_hours: int = 72
     a newer publication of the same feed was downloaded before them.
 
     "Overtaken" compares with the earliest download time among deliveries published strictly later. The
-    window runs from the newest publication backwards, so that this minimum grows row by row and is
-    never computed anew. It needs one sort per feed of the download log (one row per download).
+    windows run from the newest publication backwards, so that this minimum grows row by row and is
+    never computed anew: one over the downloads published on the same day, one over the days after it.
     """
     ok = feed_deliveries(spark, tables_dir).filter(F.col("http_status") == 200)
     pub = F.unix_micros("published_at")
-    later = Window.partitionBy("feed").orderBy(pub.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    ok = ok.withColumn("day", utc_date("published_at"))
+    later = Window.partitionBy("feed", "day").orderBy(pub.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    later_days = Window.partitionBy("of_feed").orderBy(F.desc("of_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = ok.groupBy(F.col("feed").alias("of_feed"), F.col("day").alias("of_day")).agg(F.min("downloaded_at").alias("earliest"))
+    days = days.withColumn("earliest", F.min("earliest").over(later_days))
+    earliest = F.least(F.min("downloaded_at").over(later), "earliest")
     lag_us = F.unix_micros("downloaded_at") - pub
-    with_next = ok.select(
+    with_days = ok.join(days, F.col("feed").eqNullSafe(F.col("of_feed")) & F.col("day").eqNullSafe(F.col("of_day")))
+    with_next = with_days.select(
         "delivery_id", "feed", "published_at", "downloaded_at",
         (lag_us / F.lit(3_600_000_000.0)).alias("lag_hours"),
-        F.coalesce(F.min("downloaded_at").over(later) < F.col("downloaded_at"), F.lit(False)).alias("overtaken"),
+        F.coalesce(earliest < F.col("downloaded_at"), F.lit(False)).alias("overtaken"),
         lag_us.alias("_lag_us"),
     )
     return with_next.filter(F.col("_lag_us") > max_lag_hours * 3_600_000_000).drop("_lag_us")

@@ -25,6 +25,7 @@ from fuelyard.operators.sales import (
     clean_sales,
     current_sales_from_records,
     delivery_key_values,
+    download_chain,
     successful_records,
 )
 from fuelyard.operators.timeseries import (
@@ -231,13 +232,7 @@ def delivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each download changed against the previous successful download of its feed."""
     deliveries = feed_deliveries(spark, tables_dir)
     dk = delivery_key_values(clean_sales(feed_records(spark, tables_dir), deliveries))
-    ok = deliveries.filter(F.col("http_status") == 200).select("delivery_id", "feed", "published_at")
-    seq = Window.partitionBy("feed").orderBy("published_at", "delivery_id")
-    chain = ok.select(
-        "delivery_id", "feed",
-        F.lag("delivery_id").over(seq).alias("previous_id"),
-        F.lead("delivery_id").over(seq).alias("next_id"),
-    )
+    chain = download_chain(deliveries)
     # Per key, the neighbouring deliveries that contain it; comparing them with the feed's
     # neighbouring deliveries classifies every key without joining two downloads row by row.
     key_order = Window.partitionBy(*SALE_KEY).orderBy("published_at", "delivery_id")
@@ -359,7 +354,7 @@ def compact_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries = feed_deliveries(spark, tables_dir).select("delivery_id", utc_date("downloaded_at").alias("load_date"))
     rows = feed_records(spark, tables_dir).join(deliveries, "delivery_id", "left")
     path = run_folder(spark, "compact-output")
-    compact_output(rows, ["load_date"]).write.mode("overwrite").partitionBy("load_date").parquet(path)
+    compact_output(rows, ["load_date"]).write.partitionBy("load_date").parquet(path)
     return partition_file_counts(spark.read.parquet(path), "load_date")
 
 
@@ -639,10 +634,7 @@ def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = dk.groupBy("delivery_id", "feed", "product", "year_month").agg(
         F.sum(_dec("volume")).alias("total"), F.count("volume").alias("n_states")
     )
-    ok = deliveries.filter(F.col("http_status") == 200).select("delivery_id", "feed", "published_at")
-    seq = Window.partitionBy("feed").orderBy("published_at", "delivery_id")
-    chain = ok.select("delivery_id", F.lag("delivery_id").over(seq).alias("previous_id"),
-                      F.lead("delivery_id").over(seq).alias("next_id"))
+    chain = download_chain(deliveries)
     before = totals.join(chain.select("delivery_id", "next_id"), "delivery_id").filter(F.col("next_id").isNotNull())
     before = before.select(F.col("next_id").alias("delivery_id"), "feed", "product", "year_month",
                            F.col("total").alias("previous_total"), F.col("n_states").alias("previous_states"))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from pyspark.sql import types as T
 
 from fuelyard.functions.expressions import (
     as_of_datetime,
-    as_of_literal,
     format_period,
     month_code,
     parse_period,
@@ -32,7 +32,15 @@ from fuelyard.functions.expressions import (
 )
 from fuelyard.operators import quality
 from fuelyard.operators.merge import check_keys, upsert
-from fuelyard.operators.transforms import add_constants, rename_columns, restamp, union_feeds
+from fuelyard.operators.transforms import (
+    add_audit_columns,
+    add_constants,
+    cast_columns,
+    project,
+    rename_columns,
+    restamp,
+    union_feeds,
+)
 from fuelyard.schemas import (
     BRONZE_SCHEMA,
     FEED_FIELDS,
@@ -48,6 +56,7 @@ from fuelyard.schemas import (
 )
 from fuelyard.session import run_folder
 from fuelyard.sources.files import (
+    create_or_upsert,
     read_landed_files,
     replace_table,
     scan_csv_partitioned,
@@ -92,9 +101,7 @@ class StagingResult:
 
 def stage_rows(files: DataFrame, as_of: str | datetime) -> DataFrame:
     """Staging rows of landed files, stamped with the load time."""
-    ts = as_of_literal(as_of)
-    rows = staging_lines(files, ["file_id", "feed"])
-    return rows.withColumns({"created_at": ts, "load_date": utc_date(ts)})
+    return add_audit_columns(staging_lines(files, ["file_id", "feed"]), as_of)
 
 
 def load_staging(spark: SparkSession, files: DataFrame, layout: Layout, as_of: str | datetime) -> StagingResult:
@@ -115,8 +122,7 @@ def load_staging(spark: SparkSession, files: DataFrame, layout: Layout, as_of: s
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Writes a report of a load (replacing the one before) and returns it as written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return replace_table(df.sparkSession, df, path, by=())
 
 
 # ---------------------------------------------------------------------------------------------
@@ -157,8 +163,8 @@ def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout,
     """
     keys = list(keys or FEEDS.get(feed, Feed(feed)).keys)
     path = layout.path("bronze", feed)
-    exists = table_exists(spark, path)
-    target = scan_table(spark, path, layout.fmt, BRONZE_SCHEMA) if exists else initial
+    initial = initial.select(*BRONZE_SCHEMA.names) if initial is not None else None
+    target = scan_table(spark, path, layout.fmt, BRONZE_SCHEMA) if table_exists(spark, path) else initial
     check_keys(keys, rows, *([target] if target is not None else []))
     batch = merge_source(rows)
     n_keys, conflicted = batch_profile(batch, keys)
@@ -170,15 +176,9 @@ def load_bronze(spark: SparkSession, feed: str, rows: DataFrame, layout: Layout,
         return FeedLoad(feed, "failed", "batch repeats a key with different values", keep_bronze(spark, feed, layout, initial))
     created_at, load_date = stamp_values(as_of)
     stamped = batch.withColumns({"created_at": F.lit(created_at), "load_date": F.lit(load_date)})
-    if target is None:
-        write_table(stamped, path, layout.partition_by, layout.fmt)
-        return FeedLoad(feed, "created", "", scan_table(spark, path, layout.fmt, BRONZE_SCHEMA))
-    target = target.select(*BRONZE_SCHEMA.names)
-    merged = upsert(target, stamped.select(*target.columns), keys, null_safe=True, check=False)
-    if exists:
-        return FeedLoad(feed, "merged", "", replace_table(spark, merged, path, layout.partition_by, layout.fmt))
-    write_table(merged, path, layout.partition_by, layout.fmt)
-    return FeedLoad(feed, "merged", "", scan_table(spark, path, layout.fmt, BRONZE_SCHEMA))
+    table = create_or_upsert(spark, stamped, path, keys, layout.partition_by, layout.fmt, null_safe=True,
+                             check=False, initial=initial, schema=BRONZE_SCHEMA)
+    return FeedLoad(feed, "created" if target is None else "merged", "", table)
 
 
 def keep_bronze(spark: SparkSession, feed: str, layout: Layout, initial: DataFrame | None) -> DataFrame | None:
@@ -192,17 +192,33 @@ def keep_bronze(spark: SparkSession, feed: str, layout: Layout, initial: DataFra
     return scan_table(spark, path, layout.fmt, BRONZE_SCHEMA)
 
 
-def newest_delivery_rows(records: DataFrame, deliveries: DataFrame, feed: str) -> DataFrame:
-    """The six trimmed fields (empty text as NULL) of a feed's newest successful download by
-    downloaded_at (tie: larger delivery_id)."""
+def newest_delivery_rows(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``feed`` and the six trimmed fields (empty text as NULL) of every feed's newest successful
+    download by downloaded_at (tie: larger delivery_id)."""
     newest = (
-        deliveries.filter((F.col("http_status") == 200) & (F.col("feed") == feed))
+        deliveries.filter(F.col("http_status") == 200)
         .groupBy("feed")
         .agg(F.max(F.struct("downloaded_at", "delivery_id")).alias("w"))
-        .select(F.col("w.delivery_id").alias("delivery_id"))
+        .select("feed", "w.delivery_id")
     )
-    rows = records.join(newest, "delivery_id", "left_semi")
-    return rows.select(*[trim_to_null(F.col(n.lower())).alias(n) for n in FEED_FIELDS])
+    fields = [trim_to_null(F.col(n.lower())).alias(n) for n in FEED_FIELDS]
+    return records.join(newest, "delivery_id").select("feed", *fields)
+
+
+def newest_batches(spark: SparkSession, tables_dir: str, layout: Layout) -> dict[str, DataFrame]:
+    """The distinct rows of each feed's newest download, taken from the records in one pass and stored."""
+    rows = newest_delivery_rows(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir))
+    stored = write_report(rows.distinct(), layout.path("newest_downloads"))
+    return {feed: stored.filter(F.col("feed") == feed).select(*FEED_FIELDS) for feed in FEEDS}
+
+
+def merge_batches(spark: SparkSession, tables_dir: str, layout: Layout, batches: Mapping[str, DataFrame]) -> DataFrame:
+    """The bronze tables of a data folder after merging each feed's batch at the first load time."""
+    merged = []
+    for feed, rows in batches.items():
+        load = load_bronze(spark, feed, rows, layout, FIRST_LOAD, initial=bronze(spark, tables_dir, feed))
+        merged.append(load.table.select(F.lit(feed).alias("feed"), *BRONZE_SCHEMA.names))
+    return reduce(DataFrame.unionByName, merged)
 
 
 def _given_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -233,15 +249,8 @@ def silver_rows(bronze_tables: Mapping[str, DataFrame], as_of: str | datetime, v
 
 def gold_rows(silver: DataFrame) -> DataFrame:
     """The seven-column serving table: one row per silver row, month as yyyy-MM text."""
-    return silver.select(
-        format_period("year_month").alias("year_month"),
-        "uf",
-        "product",
-        "unit",
-        F.col("volume").try_cast("double").alias("volume"),
-        F.col("created_at").try_cast("timestamp").alias("created_at"),
-        "load_date",
-    )
+    typed = cast_columns(silver, {"volume": "double", "created_at": "timestamp"})
+    return project(typed, {c: c for c in GOLD_SCHEMA.names} | {"year_month": format_period("year_month")})
 
 
 def load_silver(spark: SparkSession, layout: Layout, as_of: str | datetime, volume: str = "decimal_comma",
@@ -336,13 +345,7 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def load_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges each feed's newest successful download into its bronze table at the first load time."""
     layout = Layout(run_folder(spark, "load-bronze"))
-    records, deliveries = feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir)
-    outs = []
-    for feed in FEEDS:
-        rows = newest_delivery_rows(records, deliveries, feed)
-        load = load_bronze(spark, feed, rows, layout, FIRST_LOAD, initial=bronze(spark, tables_dir, feed))
-        outs.append(load.table.select(F.lit(feed).alias("feed"), *BRONZE_SCHEMA.names))
-    return outs[0].unionByName(outs[1])
+    return merge_batches(spark, tables_dir, layout, newest_batches(spark, tables_dir, layout))
 
 
 def load_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,7 +410,8 @@ def upsert_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the newest oil download into bronze_oil with plain key equality (NULL keys never
     match). When two source rows match one target row the job fails with ``MergeConflict``."""
     target = bronze(spark, tables_dir, "oil").select(*BRONZE_SCHEMA.names)
-    rows = newest_delivery_rows(feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir), "oil")
+    deliveries = feed_deliveries(spark, tables_dir).filter(F.col("feed") == "oil")
+    rows = newest_delivery_rows(feed_records(spark, tables_dir), deliveries)
     created_at, load_date = stamp_values(FIRST_LOAD)
     source = merge_source(rows).withColumns({"created_at": F.lit(created_at), "load_date": F.lit(load_date)})
     return upsert(target, source, SALE_KEY, null_safe=False, check=True)
@@ -415,12 +419,12 @@ def upsert_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's newest download against its bronze table after the merge."""
-    merged = load_bronze_job(spark, tables_dir)
-    records, deliveries = feed_records(spark, tables_dir), feed_deliveries(spark, tables_dir)
+    layout = Layout(run_folder(spark, "check-consistency"))
+    batches = newest_batches(spark, tables_dir, layout)
+    merged = merge_batches(spark, tables_dir, layout, batches)
     _, load_date = stamp_values(FIRST_LOAD)
     outs = []
-    for feed in FEEDS:
-        left = merge_source(newest_delivery_rows(records, deliveries, feed))
+    for feed, left in batches.items():
         right = merged.filter((F.col("feed") == feed) & (F.col("load_date") == F.lit(load_date)))
         outs.append(quality.check_consistency(left, right, SALE_KEY, volume_decimal_exact("VENDAS"), feed))
     return outs[0].unionByName(outs[1])

@@ -81,5 +81,5 @@ def fetch_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "fetch")
     landing = f"{root}/landing"
     report = f"{root}/report"
-    fetch_urls(urls, landing, timeout=20.0).write.mode("overwrite").parquet(report)
+    fetch_urls(urls, landing, timeout=20.0).write.parquet(report)
     return spark.read.parquet(report)

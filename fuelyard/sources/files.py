@@ -7,11 +7,20 @@ session's configuration decides which.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fuelyard.operators.merge import upsert
+
+# Formats without transactions, whose tables are replaced by moving folders.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text")
+
+# Tables whose present contents this process wrote.
+_written_here: set[str] = set()
+
 
 def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ";", encoding: str = "UTF-8",
                    schema: T.StructType | None = None, infer: bool = False,
@@ -59,22 +68,22 @@ def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def create_or_upsert(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                      by: list[str] | tuple[str, ...] = ("load_date",), fmt: str = "parquet",
-                     null_safe: bool = False) -> DataFrame:
-    """Creates the table at ``path`` from ``df`` if it does not exist, else merges ``df`` into it by
-    ``keys`` (see ``fuelyard.operators.merge.upsert``) and replaces it safely. Returns the table."""
-    from fuelyard.operators.merge import upsert
+                     null_safe: bool = False, check: bool = True, initial: DataFrame | None = None,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """Merges ``df`` into the table at ``path`` by ``keys`` and returns the table.
 
-    if not table_exists(spark, path):
-        write_table(df, path, by, fmt)
-        return scan_table(spark, path, fmt)
-    current = scan_table(spark, path, fmt)
-    merged = upsert(current, df.select(*current.columns), keys, null_safe=null_safe)
-    return replace_table(spark, merged, path, by, fmt)
+    Without a table there, one is created from ``df``, merged into ``initial`` if earlier rows are kept
+    elsewhere. ``null_safe`` and ``check`` are those of ``upsert``; ``schema`` is the stored table's.
+    """
+    current = scan_table(spark, path, fmt, schema) if table_exists(spark, path) else initial
+    if current is not None:
+        df = upsert(current, df.select(*current.columns), keys, null_safe=null_safe, check=check)
+    return replace_table(spark, df, path, by, fmt)
 
 
 def write_csv_partitioned(df: DataFrame, path: str, by: list[str], sep: str = ",") -> None:
     """Replaces ``path`` with delimited files that have a header, partitioned by ``by``."""
-    df.write.mode("overwrite").partitionBy(*by).option("header", True).option("sep", sep).csv(path)
+    _replace(df.sparkSession, path, df.write.partitionBy(*by).option("header", True).option("sep", sep).csv)
 
 
 def scan_csv_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -94,16 +103,15 @@ def write_table(df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("lo
                 fmt: str = "parquet", overwrite: str = "static") -> None:
     """Writes a columnar table partitioned by ``by``.
 
-    ``overwrite="static"`` replaces the whole table (earlier partitions are removed);
-    ``overwrite="dynamic"`` replaces only the partitions present in ``df``.
+    ``overwrite="static"`` replaces the whole table (earlier partitions are no longer in it), even when
+    ``df`` is computed from that table; ``overwrite="dynamic"`` replaces only the partitions present in
+    ``df``. Table formats with transactions of their own replace the table through those.
     """
-    (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*by)
-        .save(path)
-    )
+    writer = df.write.format(fmt).partitionBy(*by)
+    if overwrite == "static" and fmt in FILE_FORMATS:
+        _replace(df.sparkSession, path, writer.save)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite).save(path)
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
@@ -139,34 +147,46 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("load_date",),
-                  fmt: str = "parquet") -> DataFrame:
-    """Replaces a table with ``df`` even when ``df`` is computed from that same table.
+def _replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Puts what ``write(folder)`` writes in the place of the folder at ``path``.
 
-    Parquet has no transactions, and overwriting a path the same plan reads would empty it. So the
-    new contents are written to a sibling folder first; only once that write has succeeded is the
-    old folder moved aside, the new one moved in and the old one deleted. A failed write leaves the
-    old table readable, and a stop between the two moves is mended by ``restore_table``. One writer at a time is assumed; users who need atomic commits should pick a
-    table format that has them.
+    Plain files have no transactions, and overwriting a path that the same plan reads would empty it. So
+    new contents are written to a sibling folder first; only once that write has succeeded do the old
+    ones move aside and the new ones in. A failed write leaves the old table readable, and a stop between
+    the two moves is mended by ``restore_table``. Old contents are deleted if this process wrote them;
+    those of an earlier run stay beside the table as ``<name>.before-<token>`` until their owner removes
+    them. One writer at a time is assumed; users who need atomic commits should pick a table format that
+    has them.
     """
     restore_table(spark, path)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path.rstrip("/")
+    target = new_path(base)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    name = fs.makeQualified(target).toString()
+    if not fs.exists(target):
+        write(base)
+        _written_here.add(name)
+        return
     token = uuid.uuid4().hex[:12]
-    staged = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.new-{token}")
-    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.old-{token}")
-    write_table(df, staged.toString(), by, fmt)
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, retired):
+    staged, retired = new_path(f"{base}.new-{token}"), new_path(f"{base}.old-{token}")
+    write(staged.toString())
+    if not fs.rename(target, retired):
         raise OSError(f"could not move {path} aside")
     if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(retired, target)
+        fs.rename(retired, target)
         raise OSError(f"could not move the new contents into {path}")
-    if had_old:
+    if name in _written_here:
         fs.delete(retired, True)
+    else:
+        fs.rename(retired, new_path(f"{base}.before-{token}"))
+    _written_here.add(name)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("load_date",),
+                  fmt: str = "parquet") -> DataFrame:
+    """Replaces a table with ``df``, which may be computed from that same table, and returns it."""
+    write_table(df, path, by, fmt)
     return scan_table(spark, path, fmt, df.schema)
 
 

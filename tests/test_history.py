@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 
+from fuelyard.operators.sales import download_chain
 from fuelyard.plans import deliveries, history
 from oracle import assert_same_rows
 
@@ -84,3 +87,17 @@ def test_mojibake_report_matches_sql_where_downloads_were_misdecoded(spark):
 
     tables = str(data_root() / "sf0.1")
     assert assert_same_rows(history.mojibake_report(spark, tables), tables, history.MOJIBAKE_REPORT_SQL) >= 1
+
+
+def test_download_chain_within_and_across_days(spark):
+    start = datetime(2022, 1, 1, tzinfo=timezone.utc)
+    hours = [0, 5, 5, 30, 31, 200, None]
+    rows = [(i, "oil" if i % 3 else "diesel", start + timedelta(hours=h) if h is not None else None, 200) for i, h in enumerate(hours * 3)]
+    rows.append((99, "oil", start, 503))
+    log = spark.createDataFrame(rows, "delivery_id bigint, feed string, published_at timestamp, http_status int")
+    expected = set()
+    for feed in ("oil", "diesel"):
+        order = sorted((r for r in rows if r[1] == feed and r[3] == 200), key=lambda r: (r[2] is not None, r[2] or start, r[0]))
+        ids = [None, *(r[0] for r in order), None]
+        expected |= {(ids[i], feed, ids[i - 1], ids[i + 1]) for i in range(1, len(ids) - 1)}
+    assert {tuple(r) for r in download_chain(log).collect()} == expected

@@ -165,6 +165,25 @@ def test_replace_table_keeps_old_contents_when_write_fails(spark, tmp_path):
     assert [r.x for r in io.scan_table(spark, path).collect()] == [1]
 
 
+def test_replacing_deletes_only_what_this_process_wrote(spark, tmp_path):
+    path = str(tmp_path / "t")
+    earlier = spark.createDataFrame([(1, dt.date(2022, 1, 1))], "x int, load_date date")
+    earlier.write.partitionBy("load_date").parquet(path)  # stands for a table of an earlier run
+    for x in (2, 3, 4):
+        io.write_table(earlier.withColumn("x", F.lit(x)), path)
+    assert [r.x for r in io.scan_table(spark, path).collect()] == [4]
+    beside = [n for n in os.listdir(tmp_path) if n != "t"]
+    assert len(beside) == 1 and beside[0].startswith("t.before-")
+    assert [r.x for r in io.scan_table(spark, str(tmp_path / beside[0])).collect()] == [1]
+
+
+def test_a_table_can_be_written_from_itself(spark, tmp_path):
+    path = str(tmp_path / "t")
+    io.write_table(spark.createDataFrame([(1, dt.date(2022, 1, 1))], "x int, load_date date"), path)
+    io.write_table(io.scan_table(spark, path).withColumn("x", F.col("x") + 1), path)
+    assert [r.x for r in io.scan_table(spark, path).collect()] == [2]
+
+
 def test_compact_output_writes_one_file_per_partition(spark, tmp_path):
     df = spark.range(1000).select((F.col("id") % 3).alias("p"), "id").repartition(8)
     path = str(tmp_path / "c")
