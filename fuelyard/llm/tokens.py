@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def default_folder() -> str:
