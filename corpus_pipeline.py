@@ -25,17 +25,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate class; rows without an id stay."""
-    classes = written(jaccard_components(docs), "classes").where("doc_id IS NOT NULL")
-    rows = classes.groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("rows"))
-    extra = written(rows.where("doc_id <> kept OR rows > 1").select("doc_id", (F.col("doc_id") == F.col("kept")).alias("stays")), "extra")
+    """Keeps one row of every near-duplicate class; texts decide, whatever ids the rows have.
+
+    Every row gets a number of its own in a written table, so that each later read sees the same numbers.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = jaccard_components(rows, id_col="_row")
+    extra = written(classes.where("_row <> component_id").select("_row"), "extra")
     listed = F.broadcast(extra) if extra.count() * 16 <= BROADCAST_BYTES else extra
-    single = docs.join(listed, "doc_id", "left_anti")
-    repeated = extra.where("stays")
-    if repeated.isEmpty():
-        return single.select(*docs.columns)
-    once = docs.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(*docs.columns).union(once.select(*docs.columns))
+    return rows.join(listed, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

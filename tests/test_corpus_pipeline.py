@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on small built tables."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from corpus_pipeline import keep_one_of_near_copies
+
+
+def test_near_copies_are_judged_by_row_not_by_id(spark):
+    def text(n: int) -> str:
+        return " ".join(f"w{n}x{i}" for i in range(40))
+
+    # Made-up rows: ids 7 and null stand on different texts and on copies.
+    rows = [(1, text(0)), (7, text(0)), (7, text(1)), (7, text(2)), (7, text(2)), (None, text(3)), (None, text(3)), (None, text(4)), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(r.text for r in kept.collect()) == Counter([*map(text, range(5)), None, ""])
