@@ -4,13 +4,15 @@ Cluster centres are fitted on a bounded sample; every vector is then indexed. A
 of several clusters is stored in each of their posting lists. Lists that grow too long are split into
 parts that are searched like lists of their own. A query walks a graph of the centres, collects those
 whose distance is within a ratio of the nearest one's, and searches only their lists. The ratio is the
-smallest that finds enough of the true neighbours of sample vectors within the sample.
+smallest that finds enough of the true neighbours of sample vectors within the sample. Where these lists
+hold too few vectors, as around an outlying one, the next nearest lists are searched too.
 
 Nearness is the largest inner product. One more coordinate gives all vectors the same length, so that
 the largest inner product is the smallest distance.
 
 The sample also tells each query a score that twice as many vectors as wanted reach already. Lists other
-than the nearest one report only vectors that reach it, so what the lists send on stays small.
+than the nearest one report only vectors that reach it, so what the lists send on stays small. Queries
+that find too few vectors this way search their lists again without that score.
 """
 
 from __future__ import annotations
@@ -71,6 +73,14 @@ class CentreGraph:
         found = np.flatnonzero(seen <= ratio * seen.min())
         return found[np.argsort(seen[found], kind="stable")]
 
+    def filled(self, query: np.ndarray, found: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
+        """``found`` and the next nearest centres, until lists of the sizes ``held`` have ``least`` entries together."""
+        if held[found].sum() >= least:
+            return found
+        order = np.argsort(np.sum((self.centres - query) ** 2, axis=1), kind="stable")
+        order = np.concatenate([found, order[~np.isin(order, found)]])
+        return order[: np.searchsorted(np.cumsum(held[order]), least) + 1]
+
     def lists_of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The posting lists that store each vector: the nearest, and others about as near."""
         away = distances(vectors, self.centres)
@@ -153,6 +163,7 @@ def nearest_vectors(
     """``(query_id, rank, vec_id, score)``: the ``top`` nearest found for every query.
 
     Queries are the rows whose id is divisible by ``query_every``; a query's own id is no candidate.
+    It has fewer than ``top`` rows only if there are fewer candidates.
     Centres and the search ratio are fitted on at most ``sample_rows`` vectors (those with the smallest
     hashed ids); all vectors are indexed. ``score`` is the inner product of the original vectors in
     double precision; ties go to the smaller id. Rows repeated under one id count once. Zero and unusable
@@ -187,22 +198,38 @@ def nearest_vectors(
                 if len(sample) > enough:
                     least = longest * np.partition(q @ sample[:, :-1].T, len(sample) - enough, axis=1)[:, len(sample) - enough]
                 flat = np.hstack([q / np.sqrt(np.einsum("ij,ij->i", q, q))[:, None], np.zeros((len(q), 1))])
-                lists = pa.array([graph.near(x, ratio) for x in flat], pa.list_(pa.int32()))
+                lists = pa.array([graph.filled(x, graph.near(x, ratio), held, COPIES * (top + 1)) for x in flat], pa.list_(pa.int32()))
                 yield pa.record_batch([part.column("vec_id"), part.column("vector"), lists, pa.array(least)], names=["vec_id", "vector", "lists", "least"])
 
     kind = whole.schema["vector"].dataType.simpleString()
     schema = f"vec_id bigint, vector {kind}, lists array<int>"
     stored = written(whole.mapInArrow(index, schema).select("vec_id", "vector", F.explode("lists").alias("list")), "lists")
-    parts = stored.groupBy("list").agg(F.ceil(F.count("*") / (4 * list_size)).cast("int").alias("parts"))
+    sizes = written(stored.groupBy("list").agg(F.count("*").alias("size")), "sizes")
+    held = np.zeros(len(graph.centres), np.int64)
+    for r in sizes.collect():
+        held[r["list"]] = r["size"]
+    parts = sizes.select("list", F.ceil(F.col("size") / (4 * list_size)).cast("int").alias("parts"))
     left = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
     queries = whole.where(F.col("vec_id") % query_every == 0).mapInArrow(choose, f"{schema}, least double")
-    queries = queries.select(F.col("vec_id").alias("query_id"), "vector", "least", F.posexplode("lists").alias("place", "list"))
-    queries = queries.withColumn("least", F.when(F.col("place") == 0, float("-inf")).otherwise(F.col("least"))).drop("place")
-    right = queries.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = left.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_search(top), result)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
+    queries = written(queries.withColumnRenamed("vec_id", "query_id"), "queries")
+
+    def search(asked: DataFrame, stored_in: DataFrame) -> DataFrame:
+        right = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        found = stored_in.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_search(top), result)
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        ranked = once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+        return written(ranked.select("query_id", "rank", "vec_id", "score"), "found")
+
+    placed = queries.select("query_id", "vector", "least", F.posexplode("lists").alias("place", "list"))
+    first = search(placed.withColumn("least", F.when(F.col("place") == 0, float("-inf")).otherwise(F.col("least"))).drop("place"), left)
+    full = first.where(F.col("rank") == top).select("query_id")
+    short = written(queries.join(full, "query_id", "left_anti"), "short")
+    if short.isEmpty():
+        return first
+    again = short.select("query_id", "vector", F.lit(float("-inf")).alias("least"), F.explode("lists").alias("list"))
+    second = search(again, left.join(again.select("list").distinct(), "list", "left_semi"))
+    return first.join(full, "query_id", "left_semi").union(second)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,16 @@ def test_neighbours_recall_and_scores(spark):
         assert np.allclose([r.score for r in found], [x[q] @ x[r.vec_id] for r in found], rtol=1e-12)
 
 
+def test_outlying_vectors_find_as_many_neighbours_as_others(spark):
+    x = np.round(0.05 * np.random.default_rng(5).normal(size=(2000, 16)), 6)
+    for i in range(6):
+        x[20 * i] = 4 * np.eye(16)[i]
+    x[1000:1005] = 4 * np.eye(16)[9]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = nearest_vectors(rows).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == {q: 20 for q in range(0, 2000, 20)}
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 0.0])], "vec_id bigint, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_vectors(few).collect()] == [(0, 1, 1)]
