@@ -41,20 +41,34 @@ class DomainModel:
     """Marker words of every domain, and how many of them documents of each domain hold on average."""
 
     def __init__(self, labelled: DataFrame, domain_col: str, text_col: str, sample_rows: int, markers: int) -> None:
-        """Learns from about ``sample_rows`` labelled rows, chosen by a hash of the row, so that copies of one text are sampled like other rows."""
+        """Counts domains over all labelled rows, and learns words from about ``sample_rows`` rows of each at most.
+
+        A hash of the row chooses them, so that copies of one text are sampled like other rows.
+        """
         whole_row = F.xxhash64(F.to_json(F.struct(*(c for c in labelled.columns if c != text_col))), text_col)
         known = labelled.where(F.col(domain_col).isNotNull()).select(
             F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"), whole_row.alias("draw")
         )
-        rows = known.count()
-        if rows > sample_rows:
-            known = known.where(F.pmod("draw", F.lit(1 << 20)) < int(sample_rows / rows * (1 << 20)))
-        sample = written(known.select("domain", F.array_distinct(words_of("text")).alias("words")), "labelled")
-        self.sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().orderBy("domain").collect()}
+        self.sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().orderBy("domain").collect()}
         self.domains = list(self.sizes)
         total = sum(self.sizes.values())
-        size = F.element_at(F.create_map(*(F.lit(x) for d in self.sizes.items() for x in d)), F.col("domain")) if self.sizes else F.lit(0)
+
+        def by_domain(values: dict) -> Column:
+            return F.element_at(F.create_map(*(F.lit(x) for d in values.items() for x in d)), F.col("domain")) if values else F.lit(1)
+
+        words = F.array_distinct(words_of("text")).alias("words")
+        share = by_domain({d: min(1.0, sample_rows / n) for d, n in self.sizes.items()})
+        sample = written(known.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)).select("domain", words), "labelled")
+        drawn = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
+        missed = [d for d in self.domains if d not in drawn]
+        if missed:  # large domains of very few different rows
+            few = written(known.where(F.col("domain").isin(missed)).dropDuplicates(["domain", "draw"]).select("domain", words), "labelled")
+            drawn |= {r["domain"]: r["count"] for r in few.groupBy("domain").count().collect()}
+            sample = sample.union(few)
+        size = by_domain(self.sizes)
+        stands_for = by_domain({d: n / drawn[d] for d, n in self.sizes.items()})
         held = sample.select("domain", F.explode("words").alias("word")).where("word <> ''").groupBy("domain", "word").count()
+        held = held.withColumn("count", F.col("count") * stands_for)
         common = held.withColumn("all", F.sum("count").over(Window.partitionBy("word"))).where(F.col("count") * 100 >= size)
         lead = F.col("count") / size - (F.col("all") - F.col("count")) / F.greatest(F.lit(total) - size, F.lit(1))
         best = Window.partitionBy("domain").orderBy(F.desc("lead"), "word")
@@ -134,7 +148,8 @@ def mixing_rates(
     """``docs`` with ``tokens``, ``posteriors`` (a map from domain to probability) and ``rate``.
 
     ``labelled`` (by default ``docs``) has the rows with a known ``domain_col`` that the classifier learns
-    from. ``targets`` are shares of the expected tokens; a domain not named gets none. Rates are at least
+    from: domains and their frequencies from all of them, words from about ``sample_rows`` of each domain at
+    most. ``targets`` are shares of the expected tokens; a domain not named gets none. Rates are at least
     ``least``. Null and empty texts count one token and belong to domains by their frequency; without any
     labelled row all rates are 1. Columns with the names of the new ones are replaced, repeated rows are
     rated alike, and an empty table gives no rows.
