@@ -37,8 +37,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replaces secrets in the texts; every document stays."""
-    scanned = scan_secrets(docs).withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars")))
+    """Replaces every secret found in the texts, long numbers and digests too; every document stays."""
+    scanned = scan_secrets(docs, keep_known=False).withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars")))
     return scanned.withColumn("text", F.col("redacted")).select(*docs.columns)
 
 

@@ -56,20 +56,19 @@ def find_secrets(text: str, folder: str, chars_per_token: float = CHARS_PER_TOKE
     taken = sorted((s.start, s.end) for s in found)
     for m in UNBROKEN.finditer(text):
         word = m[0]
-        mixed = any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-        if not mixed or IDENTIFIER.fullmatch(word) or any(a < m.end() and m.start() < b for a, b in taken):
+        if IDENTIFIER.fullmatch(word) or any(a < m.end() and m.start() < b for a, b in taken):
             continue
         if len(word) < chars_per_token * len(encoding(folder).encode_ordinary(word)):
             found.append(Span(m.start(), 3, m.end(), m.start()))
     return sorted(found)
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | None = None, keep_known: bool = True) -> DataFrame:
     """``docs`` with ``secrets`` and ``redacted``.
 
     ``secrets`` lists ``(kind, start, end)`` by start, in code points; ``redacted`` is the text with the
-    secret part of every finding replaced by ``[secret]``, except hex strings that are known digests or
-    identifiers. Null and empty texts have no secrets (a null text stays null). Repeated rows are scanned
+    secret part of every finding replaced by ``[secret]``. With ``keep_known``, hex strings that are digests
+    or identifiers by their form stay, which also spares card numbers. Null and empty texts have no secrets (a null text stays null). Repeated rows are scanned
     each, columns with the names of the new ones are replaced, and an empty table gives no rows.
     """
     folder = tokenizer_dir or default_folder()
@@ -85,7 +84,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | N
                     text = value.as_py()
                     spans = find_secrets(text or "", folder)
                     listed.append([{"kind": KINDS[s.kind], "start": s.start, "end": s.end} for s in spans])
-                    clean.append(redact(text, spans) if spans else text)
+                    clean.append(redact(text, spans, keep_known) if spans else text)
                 columns = [*part.columns, pa.array(listed, kind), pa.array(clean, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "secrets", "redacted"])
 
@@ -93,11 +92,11 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | N
     return kept.mapInArrow(scan, StructType([*kept.schema, *StructType.fromDDL(found)]))
 
 
-def redact(text: str, spans: list[Span], mask: str = "[secret]") -> str:
-    """The text with every secret masked; digests and identifiers on their own stay."""
+def redact(text: str, spans: list[Span], keep_known: bool = True, mask: str = "[secret]") -> str:
+    """The text with every secret masked; with ``keep_known``, digests and identifiers on their own stay."""
     parts, end = [], 0
     for s in sorted(spans, key=lambda s: s.value_start):
-        if s.kind == 2 and IDENTIFIER.fullmatch(text[s.start : s.end]) or s.end <= end:
+        if keep_known and s.kind == 2 and IDENTIFIER.fullmatch(text[s.start : s.end]) or s.end <= end:
             continue
         if s.value_start >= end:
             parts += [text[end : s.value_start], mask]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from corpus_pipeline import keep_one_of_near_copies
+from corpus_pipeline import keep_one_of_near_copies, mask_secrets
 
 
 def test_near_copies_are_judged_by_row_not_by_id(spark):
@@ -17,3 +17,11 @@ def test_near_copies_are_judged_by_row_not_by_id(spark):
     kept = keep_one_of_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert Counter(r.text for r in kept.collect()) == Counter([*map(text, range(5)), None, ""])
+
+
+def test_every_reported_hex_string_is_masked(spark):
+    # The numbers and digests are made up for the test.
+    rows = [(1, "card 4111111111111111 end", 25), (2, "md5 d41d8cd98f00b204e9800998ecf8427e end", 40), (3, "plain", 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    got = {r.doc_id: (r.text, r.n_chars) for r in mask_secrets(spark, docs, "").collect()}
+    assert got == {1: ("card [secret] end", 17), 2: ("md5 [secret] end", 16), 3: ("plain", 5)}
