@@ -5,6 +5,9 @@ headers, footers, adverts, notices, forms or comments, and blocks made of links,
 long blocks with the usual share of stop words are text. The second pass gives every other block the
 label of the nearest decided block, first within its own article, so that short headings and
 one-line paragraphs follow the text they stand in.
+
+Within an article the rules are stricter, as its own headings and sections carry names made from their
+titles: only whole names of known boilerplate count, and blocks made of links are left to the second pass.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ PIECES = re.compile(
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+CLASSES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 WORDS = re.compile(r"\w+")
 
 INLINE = frozenset(
@@ -44,6 +47,12 @@ BOILERPLATE_NAMES = frozenset(
     " newsletter notice pagination pager popup promo promotion related replies reply respond search share sharing sidebar"
     " signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
+ARTICLE_BOILERPLATE_NAMES = BOILERPLATE_NAMES | frozenset(
+    "ad-container ad-slot comment-form comment-list comments-area cookie-banner cookie-notice nav-links"
+    " newsletter-signup post-navigation post-tags related-articles related-links related-posts share-bar share-buttons"
+    " share-links social-links social-share sponsored-content".split()
+)
+TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has he in is it its of on or that the this to was were will with"
     " au aux avec dans de des du elle en est et il la le les ne ou par pas pour que qui se sur un une"
@@ -67,7 +76,11 @@ def _is_boilerplate(name: str, attrs: str, in_article: bool) -> bool:
         return True
     if not attrs or name in ("body", "html", *ARTICLE_TAGS):
         return False
-    words = {w for m in CLASSES.finditer(attrs) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+    named = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in CLASSES.finditer(attrs)]
+    if in_article:
+        names = {n for kind, value in named if kind != "id" or name not in TITLED_TAGS for n in value.replace("_", "-").split()}
+        return bool(names & ARTICLE_BOILERPLATE_NAMES) or HIDDEN.search(attrs) is not None
+    words = {w for _, value in named for w in re.split(r"[\s_-]+", value)}
     return bool(words & BOILERPLATE_NAMES) or HIDDEN.search(attrs) is not None
 
 
@@ -123,8 +136,10 @@ def blocks(page: str) -> Iterator[Block]:
 
 
 def _first_pass(block: Block) -> bool | None:
-    if block.boilerplate or block.linked > LINK_SHARE * len(block.text):
+    if block.boilerplate:
         return False
+    if block.linked > LINK_SHARE * len(block.text):
+        return None if block.article else False
     if len(block.text) >= LONG_BLOCK:
         words = WORDS.findall(block.text.lower())
         if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
