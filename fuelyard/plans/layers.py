@@ -50,6 +50,7 @@ from fuelyard.schemas import (
     SALE_KEY,
     SILVER_NAMES,
     SILVER_SCHEMA,
+    STAGED_FILES_SCHEMA,
     STAGING_SCHEMA,
     VOLUME_UNIT,
     Layout,
@@ -57,6 +58,7 @@ from fuelyard.schemas import (
 from fuelyard.session import run_folder
 from fuelyard.sources.files import (
     create_or_upsert,
+    drop_own_folder,
     read_landed_files,
     replace_table,
     scan_csv_partitioned,
@@ -67,11 +69,12 @@ from fuelyard.sources.files import (
     write_table,
 )
 from fuelyard.sources.landed import (
+    every_line,
     quarantined_lines,
-    rejected_files,
     scan_delimited,
-    staging_lines,
     typed_with_na_tokens,
+    unusable_lines,
+    usable_lines,
 )
 from fuelyard.sources.tables import bronze, feed_deliveries, feed_records, landed_files
 
@@ -99,25 +102,34 @@ class StagingResult:
     quarantined: DataFrame
 
 
-def stage_rows(files: DataFrame, as_of: str | datetime) -> DataFrame:
-    """Staging rows of landed files, stamped with the load time."""
-    return add_audit_columns(staging_lines(files, ["file_id", "feed"]), as_of)
-
-
 def load_staging(spark: SparkSession, files: DataFrame, layout: Layout, as_of: str | datetime) -> StagingResult:
     """Landed files to the staging layer: headers cleaned, lines split, rows stamped, written as
     delimited files with a header partitioned by feed and load day (replacing earlier content).
-    Rejected files and quarantined lines are written beside the rows, with their reasons."""
-    path = layout.path("staging")
-    write_csv_partitioned(stage_rows(files, as_of), path, ["feed", "load_date"])
-    schema = T.StructType(STAGING_SCHEMA.fields + [T.StructField("feed", T.StringType())])
-    rows = scan_csv_partitioned(spark, path, schema)
-    rejected = rejected_files(files).join(files.select("file_id", "feed"), "file_id")
-    return StagingResult(
-        rows,
+    Rejected files and quarantined lines are written beside the rows, with their reasons.
+
+    The text is parsed once, into a table of this run that the three results are taken from. Rows keep the
+    arrival time of their file, if the files have one, so that bronze can be rebuilt from staging alone.
+    """
+    path, lines_path = layout.path("staging"), run_folder(spark, "parsed-lines")
+    landed_at = (F.col("landed_at") if "landed_at" in files.columns else F.lit(None)).cast("timestamp")
+    every_line(files.withColumn("landed_at", landed_at), ["file_id", "feed", "landed_at"]).write.parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    staged = add_audit_columns(usable_lines(lines), as_of).select(*STAGED_FILES_SCHEMA.names)
+    write_csv_partitioned(staged, path, ["feed", "load_date"])
+    reason = F.lit(f"header is not {', '.join(FEED_FIELDS)}").alias("reason")
+    rejected = lines.filter(F.col("reason") == "header").select("file_id", "feed", "names", reason)
+    result = StagingResult(
+        staged_rows(spark, layout),
         write_report(rejected, layout.path("rejected_files")),
-        write_report(quarantined_lines(files), layout.path("quarantined_lines")),
+        write_report(unusable_lines(lines), layout.path("quarantined_lines")),
     )
+    drop_own_folder(spark, lines_path)
+    return result
+
+
+def staged_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The staging layer of a layout as last written."""
+    return scan_csv_partitioned(spark, layout.path("staging"), STAGED_FILES_SCHEMA)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
@@ -461,38 +473,48 @@ def latest_arrival(files: DataFrame) -> datetime:
     return datetime.fromtimestamp(latest_us / 1_000_000, tz=timezone.utc)
 
 
-def backfill(spark: SparkSession, files: DataFrame, layout: Layout, feeds: list[str] | None = None) -> BackfillResult:
-    """Rebuilds bronze, silver and gold from nothing by replaying landed files in arrival order.
+def rebuild_bronze(spark: SparkSession, staged: DataFrame, layout: Layout, feeds: list[str] | None = None) -> DataFrame:
+    """Rebuilds the bronze tables from staged rows as if their files had been merged in order of arrival.
 
     Replaying file after file into an initially empty table leaves, for every key, the tuple of the
-    last applied file that contains it. That end state is computed in one pass: accepted files
-    whose batch repeats a key with different values are skipped whole, and per feed and key the
-    tuple of the latest file by (landed_at, file_id) wins, stamped with that file's landed_at. One
-    shuffle replaces one full table rewrite per file.
+    last applied file that contains it. That end state is computed without one table rewrite per file:
+    files whose batch repeats a key with different values are skipped whole, and per feed and key the
+    tuple of the latest file by (landed_at, file_id) wins, stamped with that file's landed_at. Returns the
+    skipped files with the reason.
     """
-    staged = staging_lines(files, ["file_id", "feed", "landed_at"])
-    tuples = staged.select("file_id", "feed", "landed_at", *FEED_FIELDS).distinct()
-    conflicting = (
-        tuples.groupBy("file_id", *SALE_KEY).count().filter(F.col("count") > 1).select("file_id").distinct()
+    values = F.struct(*[n for n in FEED_FIELDS if n not in SALE_KEY])
+    keys_path = run_folder(spark, "file-keys")
+    per_file = staged.groupBy("feed", "landed_at", "file_id", *SALE_KEY).agg(F.min(values).alias("low"), F.max(values).alias("high"))
+    per_file.write.partitionBy("feed").parquet(keys_path)
+    tuples = spark.read.schema(per_file.schema).parquet(keys_path)
+    conflicting = tuples.filter(~F.col("low").eqNullSafe(F.col("high"))).select("file_id").distinct()
+    skipped = write_report(
+        conflicting.withColumn("reason", F.lit("batch repeats a key with different values")), layout.path("skipped_files")
     )
-    applied = tuples.join(conflicting, "file_id", "left_anti")
-    winner = F.max(F.struct("landed_at", "file_id", *[n for n in FEED_FIELDS if n not in SALE_KEY])).alias("w")
-    final = applied.groupBy("feed", *SALE_KEY).agg(winner).select(
-        "feed", *[F.col(n) if n in SALE_KEY else F.col(f"w.{n}").alias(n) for n in FEED_FIELDS],
+    applied = tuples.join(skipped.select("file_id"), "file_id", "left_anti")
+    final = applied.groupBy("feed", *SALE_KEY).agg(F.max(F.struct("landed_at", "file_id", "high")).alias("w")).select(
+        "feed", *[F.col(n) if n in SALE_KEY else F.col(f"w.high.{n}").alias(n) for n in FEED_FIELDS],
         stamp_text(F.col("w.landed_at")).alias("created_at"),
         utc_date(F.col("w.landed_at")).alias("load_date"),
     )
-    feeds = feeds or list(FEEDS)
-    for feed in feeds:
+    for feed in feeds or list(FEEDS):
         write_table(final.filter(F.col("feed") == feed).drop("feed"), layout.path("bronze", feed),
                     layout.partition_by, layout.fmt)
-    load_silver(spark, layout, latest_arrival(files), feeds=feeds)
-    skipped = conflicting.withColumn("reason", F.lit("batch repeats a key with different values"))
-    return BackfillResult(
-        load_gold(spark, layout),
-        write_report(rejected_files(files), layout.path("rejected_files")),
-        write_report(skipped, layout.path("skipped_files")),
-    )
+    drop_own_folder(spark, keys_path)
+    return skipped
+
+
+def backfill(spark: SparkSession, files: DataFrame, layout: Layout, feeds: list[str] | None = None) -> BackfillResult:
+    """Rebuilds every layer from nothing by replaying landed files in arrival order.
+
+    Each stage reads what the one before it wrote: staging the files, bronze the staged rows, silver the
+    bronze tables, gold the silver table.
+    """
+    arrived = latest_arrival(files)
+    staged = load_staging(spark, files, layout, arrived)
+    skipped = rebuild_bronze(spark, staged.rows, layout, feeds)
+    load_silver(spark, layout, arrived, feeds=feeds)
+    return BackfillResult(load_gold(spark, layout), staged.rejected, skipped)
 
 
 def backfill_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ A table of sources says what to fetch: ``source_id``, ``feed``, ``url``, ``separ
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from fuelyard.plans.layers import BackfillResult, backfill, latest_arrival, load_staging, write_report
+from fuelyard.plans.layers import BackfillResult, backfill, write_report
 from fuelyard.schemas import Layout
 from fuelyard.sources.fetch import fetch_urls
 
@@ -40,9 +42,10 @@ def download_sources(spark: SparkSession, sources: DataFrame, layout: Layout, ti
 
     The ``downloads`` table reports url, path, bytes and error of each; a failed download, or a source
     whose encoding is unknown, does not stop the others. Files keep their source's id, so equal
-    addresses or names stay apart, and arrive in the order of their publication.
+    addresses or names stay apart, and arrive in the order of their publication. Every run lands its files in a
+    folder of its own, so files of earlier runs are neither read again nor taken for new ones.
     """
-    landing = layout.path("landing")
+    landing = f"{layout.path('landing')}/{uuid.uuid4().hex}"
     named = sources.withColumns({"file_name": F.concat(F.col("source_id").cast("string"), F.lit(".csv")), "known": known_encoding("encoding")})
     failed = named.where(~F.col("known")).select(
         "feed", "url", F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("n_bytes"),
@@ -70,6 +73,5 @@ def sources_to_gold(spark: SparkSession, sources: DataFrame, layout: Layout, tim
     so that any stage can run again alone on the tables of the one before it.
     """
     files = download_sources(spark, sources, layout, timeout)
-    load_staging(spark, files, layout, latest_arrival(files))
     feeds = [r.feed for r in sources.select("feed").distinct().orderBy("feed").collect()]
     return backfill(spark, files, layout, feeds)

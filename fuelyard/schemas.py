@@ -39,6 +39,12 @@ STAGING_SCHEMA = T.StructType(
     + [T.StructField("created_at", T.TimestampType()), T.StructField("load_date", T.DateType())]
 )
 
+# The staging layer as stored: with the arrival time of each row's file, partitioned by the last two columns.
+STAGED_FILES_SCHEMA = T.StructType(
+    [f for f in STAGING_SCHEMA.fields if f.name != "load_date"]
+    + [T.StructField("landed_at", T.TimestampType()), T.StructField("feed", T.StringType()), T.StructField("load_date", T.DateType())]
+)
+
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("year", T.StringType()),

@@ -81,9 +81,16 @@ def create_or_upsert(spark: SparkSession, df: DataFrame, path: str, keys: list[s
     return replace_table(spark, df, path, by, fmt)
 
 
+# How staging folders are written and read: only a line feed ends a line, quotes are doubled, blanks stay.
+_DELIMITED = {
+    "header": True, "lineSep": "\n", "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv_partitioned(df: DataFrame, path: str, by: list[str], sep: str = ",") -> None:
     """Replaces ``path`` with delimited files that have a header, partitioned by ``by``."""
-    _replace(df.sparkSession, path, df.write.partitionBy(*by).option("header", True).option("sep", sep).csv)
+    _replace(df.sparkSession, path, df.write.partitionBy(*by).options(sep=sep, **_DELIMITED).csv)
 
 
 def scan_csv_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -93,7 +100,7 @@ def scan_csv_partitioned(spark: SparkSession, path: str, schema: T.StructType |
     With a schema, the header is checked against it (``enforceSchema=False``) so that a file whose
     columns were reordered fails instead of being read by position.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.options(sep=sep, **_DELIMITED)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
@@ -183,6 +190,12 @@ def _replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> No
     _written_here.add(name)
 
 
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run made for intermediate rows."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, by: list[str] | tuple[str, ...] = ("load_date",),
                   fmt: str = "parquet") -> DataFrame:
     """Replaces a table with ``df``, which may be computed from that same table, and returns it."""

@@ -79,37 +79,49 @@ def scan_delimited(files: DataFrame, sep: str = ";") -> DataFrame:
     return lines.select("file_id", "line_no", "header", "fields")
 
 
+def every_line(files: DataFrame, keep: list[str] | None = None, sep: str = ";") -> DataFrame:
+    """Every non-blank data line of accepted files, and one row with line_no 0 for every rejected file.
+
+    ``reason`` is NULL for a line that staging can use: its fields stand under their header names, trimmed, empty
+    text as NULL. Lines without exactly six fields have the reason 'field_count', rejected files 'header'
+    with the cleaned ``names`` of their header. One pass over the text serves staging and its reports.
+    """
+    keep = keep or ["file_id"]
+    parsed = file_lines(files, keep, sep)
+    body = F.when(F.col("accepted") & F.col("_has_body"), F.col("_body"))
+    rows = parsed.select(*keep, "_sep", "accepted", "names", "header_line", "positions", F.posexplode_outer(body).alias("_pos", "_raw"))
+    rows = rows.withColumn("line", F.when(F.col("accepted"), _strip_cr(F.col("_raw"))).otherwise(F.col("header_line")))
+    rows = rows.filter(~F.col("accepted") | (F.trim("line") != ""))
+    rows = rows.withColumn("fields", F.transform(split_fields("line", F.col("_sep")), lambda x: unquote(x)))
+    n_fields = F.size(F.when(F.col("accepted"), F.col("fields")).otherwise(F.col("names"))).cast("int")
+    reason = F.when(~F.col("accepted"), F.lit("header")).when(F.size("fields") != len(FEED_FIELDS), F.lit("field_count"))
+    placed = [F.when(reason.isNull(), trim_to_null(F.try_element_at("fields", F.col(f"positions.{n}")))).alias(n) for n in FEED_FIELDS]
+    return rows.select(
+        *keep, F.coalesce(F.col("_pos") + 1, F.lit(0)).cast("int").alias("line_no"), *placed, "line", n_fields.alias("n_fields"),
+        reason.alias("reason"), F.when(~F.col("accepted"), F.col("names")).alias("names"),
+    )
+
+
+def usable_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``every_line`` that staging can use, without the columns for reports."""
+    return lines.filter(F.col("reason").isNull()).drop("line", "n_fields", "reason", "names")
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``every_line`` that staging cannot use, with the reason."""
+    return lines.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "n_fields", "reason")
+
+
 def staging_lines(files: DataFrame, keep: list[str] | None = None, sep: str = ";") -> DataFrame:
     """Lines of accepted files that split into exactly six fields, placed by header name, trimmed,
     empty text as NULL. Repeated lines are all kept."""
-    keep = keep or ["file_id"]
-    parsed = file_lines(files, keep, sep).filter("accepted")
-    lines = explode_lines(parsed, keep + ["positions"]).filter(F.size("fields") == len(FEED_FIELDS))
-    placed = [trim_to_null(F.element_at("fields", F.col(f"positions.{n}"))).alias(n) for n in FEED_FIELDS]
-    return lines.select(*keep, "line_no", *placed)
+    return usable_lines(every_line(files, keep, sep))
 
 
 def quarantined_lines(files: DataFrame, sep: str = ";") -> DataFrame:
     """Lines the staging load cannot use: non-blank data lines of accepted files without exactly six
     fields (reason 'field_count'), and one row per rejected file (line_no 0, reason 'header')."""
-    parsed = file_lines(files, ["file_id"], sep)
-    bad_lines = explode_lines(parsed.filter("accepted"), ["file_id"]).filter(
-        F.size("fields") != len(FEED_FIELDS)
-    ).select("file_id", "line_no", "line", F.size("fields").cast("int").alias("n_fields"),
-             F.lit("field_count").alias("reason"))
-    rejected = parsed.filter(~F.col("accepted")).select(
-        "file_id", F.lit(0).cast("int").alias("line_no"), F.col("header_line").alias("line"),
-        F.size("names").cast("int").alias("n_fields"), F.lit("header").alias("reason"),
-    )
-    return bad_lines.unionByName(rejected)
-
-
-def rejected_files(files: DataFrame, sep: str = ";") -> DataFrame:
-    """Files whose header is not the feed layout, with the cleaned names and the reason."""
-    parsed = file_lines(files, ["file_id"], sep)
-    return parsed.filter(~F.col("accepted")).select(
-        "file_id", "names", F.lit("header is not ANO, MES, GRANDE_REGIAO, UNIDADE_DA_FEDERACAO, PRODUTO, VENDAS").alias("reason")
-    )
+    return unusable_lines(every_line(files, None, sep))
 
 
 def typed_with_na_tokens(files: DataFrame, tokens: tuple[str, ...] = ("NA", "N/D", "-"), sep: str = ";") -> DataFrame:

@@ -316,3 +316,24 @@ def test_late_downloads_and_whether_they_were_overtaken(spark, tmp_path):
     log = spark.createDataFrame(rows, "delivery_id bigint, feed string, published_at timestamp, downloaded_at timestamp, http_status int")
     log.write.parquet(f"{tmp_path}/feed_deliveries.parquet")
     assert {r.delivery_id: r.overtaken for r in late_downloads(spark, str(tmp_path)).collect()} == {1: True, 3: False, 4: False}
+
+
+# Made-up state names with characters that delimited files treat specially.
+ODD_NAMES = ["SÃO\rPAULO", '"PARÁ', 'PA"RÁ', "PARÁ\\", "A,B", "\tX\t", "\\", "#1", "''"]
+
+
+def test_staging_keeps_every_character_of_a_field(spark, layout):
+    text = OIL.splitlines()[0] + "\n" + "".join(f"2021;JAN;R;{name};P{i};{i}\n" for i, name in enumerate(ODD_NAMES))
+    result = layers.refresh_all_layers(spark, landed(spark, (1, "oil", text)), layout, "2022-06-04 12:00:00")
+    assert sorted((r["product"], r.uf, r.volume) for r in result.gold.collect()) == [(f"P{i}", n, float(i)) for i, n in enumerate(ODD_NAMES)]
+    assert layers.backfill(spark, landed(spark, (1, "oil", text)), layout).gold.count() == len(ODD_NAMES)
+
+
+def test_bronze_can_be_rebuilt_from_staging_alone(spark, layout):
+    files = landed(spark, (1, "oil", OIL), (2, "oil", RELOAD_OIL), (3, "diesel", DIESEL))
+    gold = layers.backfill(spark, files, layout).gold
+    rows = sorted(map(tuple, gold.collect()), key=str)
+    assert len(rows) == 8
+    layers.rebuild_bronze(spark, layers.staged_rows(spark, layout), layout)
+    layers.load_silver(spark, layout, layers.latest_arrival(files))
+    assert sorted(map(tuple, layers.load_gold(spark, layout).collect()), key=str) == rows

@@ -39,3 +39,15 @@ def test_sources_reach_gold_whatever_their_format(spark, tmp_path):
     assert spark.read.parquet(layout.path("downloads")).where("error IS NOT NULL").count() == 2
     assert [r.line for r in spark.read.parquet(layout.path("quarantined_lines")).collect()] == ["too;short"]
     assert sources_to_gold(spark, sources.limit(0), Layout(str(tmp_path / "none"))).gold.count() == 0
+
+
+def test_fetching_again_from_a_new_address_brings_the_new_value(spark, tmp_path):
+    layout = Layout(str(tmp_path / "lake"))
+    for day, volume in ((1, "1,5"), (2, "2,5")):
+        path = tmp_path / f"day{day}" / "vendas.csv"
+        path.parent.mkdir()
+        path.write_text(f"{HEADER}\n2021;JAN;R;X;ETANOL;{volume}\n", encoding="utf-8")
+        row = (1, "oil", path.as_uri(), ";", "UTF-8", dt.datetime(2022, 1, day, tzinfo=dt.timezone.utc))
+        sources = spark.createDataFrame([row], "source_id long, feed string, url string, separator string, encoding string, published_at timestamp")
+        gold = sources_to_gold(spark, sources, layout).gold
+        assert [r.volume for r in gold.collect()] == [float(volume.replace(",", "."))]
