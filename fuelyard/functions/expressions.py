@@ -76,6 +76,13 @@ def volume_decimal_exact(col: Column | str) -> Column:
     return decimal_comma_text(col).try_cast("decimal(38,6)")
 
 
+def volume_digits(col: Column | str) -> Column:
+    """The same volume as text without a plus sign and superfluous zeros: equal texts are equal numbers, of any length."""
+    whole = F.regexp_replace(decimal_comma_text(col), r"^(-?)\+?0*(?=\d)", "$1")
+    short = F.regexp_replace(whole, r"(\.\d*?)0+\z", "$1")
+    return F.regexp_replace(F.regexp_replace(short, r"\.\z", ""), r"^-0\z", "0")
+
+
 def volume_stripped(col: Column | str) -> Column:
     """The original parser: every character outside A-Z, 0-9 and '_' deleted, then read as double."""
     return F.regexp_replace(_col(col), "[^A-Z0-9_]", "").try_cast("double")

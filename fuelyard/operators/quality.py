@@ -125,6 +125,16 @@ def tukey_outliers(df: DataFrame, column: str, by: list[str], k: float = 1.5, ex
     return fenced.groupBy(*by).agg(F.count(F.lit(1)).alias("evaluated"), F.count_if(out).alias("failed"))
 
 
+def within_fences(df: DataFrame, column: str, by: list[str], k: float = 1.5) -> DataFrame:
+    """The rows whose non-NULL value lies within Tukey's fences of its group, by exact quartiles."""
+    w = Window.partitionBy(*by)
+    fenced = df.filter(F.col(column).isNotNull()).withColumns(
+        {"_q1": F.percentile(column, 0.25).over(w), "_q3": F.percentile(column, 0.75).over(w)}
+    )
+    reach = k * (F.col("_q3") - F.col("_q1"))
+    return fenced.filter(F.col(column).between(F.col("_q1") - reach, F.col("_q3") + reach)).drop("_q1", "_q3")
+
+
 def check_anomalies(df: DataFrame, column: str, by: list[str], k: float = 1.5, exact: bool = False,
                     subject_sep: str = "|") -> DataFrame:
     """One row per group with Tukey's-fence outliers counted; the subject joins the group values."""

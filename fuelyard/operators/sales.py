@@ -97,7 +97,7 @@ def clean_sales(records: DataFrame, deliveries: DataFrame) -> DataFrame:
 RAW_KEY = ["feed", "ano", "mes", "unidade_da_federacao", "produto"]
 
 
-def current_sales_from_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+def current_sales_from_records(records: DataFrame, deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``current_values`` computed in two aggregation levels.
 
     Every download repeats the history, so the same raw key recurs once per download. The first
@@ -117,14 +117,15 @@ def current_sales_from_records(records: DataFrame, deliveries: DataFrame) -> Dat
     # The cleaned winners are few; partitioning them by series (feed, uf, product) serves the final
     # aggregation and lets reports that window over a series reuse that partitioning.
     cleaned = usable(clean_sale_columns(flat)).repartition("feed", "uf", "product")
-    return current_values(cleaned)
+    return current_values(cleaned, keep)
 
 
-def current_values(clean: DataFrame) -> DataFrame:
+def current_values(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per sale key: the row of the latest published delivery (tie: larger delivery_id),
-    within it the largest line_no. A NULL winning volume stays NULL; older values do not fill in."""
+    within it the largest line_no. A NULL winning volume stays NULL; older values do not fill in.
+    ``keep`` names further columns of the winning row."""
     winner = F.max(
-        F.struct("published_at", "delivery_id", "line_no", "volume", "region")
+        F.struct("published_at", "delivery_id", "line_no", "volume", "region", *keep)
     ).alias("w")
     return clean.groupBy(*SALE_KEY).agg(winner).select(
         *SALE_KEY,
@@ -132,6 +133,7 @@ def current_values(clean: DataFrame) -> DataFrame:
         F.col("w.volume").alias("volume"),
         F.col("w.delivery_id").alias("delivery_id"),
         F.col("w.published_at").alias("published_at"),
+        *[F.col(f"w.{c}").alias(c) for c in keep],
     )
 
 
