@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the form ``job(spark, tables_dir)`` in the plans modules, by name."""
-    from fuelyard.plans import checks, deliveries, forecast, history, layers, repair, seasonal, upkeep
+    from fuelyard.plans import checks, deliveries, forecast, history, incremental, layers, profiles, repair, seasonal, serving, upkeep, withdraw
 
     jobs: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (history, deliveries, checks, forecast, layers, repair, seasonal, upkeep):
+    for module in (history, deliveries, checks, forecast, incremental, layers, profiles, repair, seasonal, serving, upkeep, withdraw):
         for name in dir(module):
             fn = getattr(module, name)
             helper = name.startswith("_") or name.endswith("_of")

@@ -28,7 +28,7 @@ def bucket_name(keys: list[str], buckets: int) -> Column:
     return F.concat(F.lpad(number, len(str(buckets)), "0"), F.lit(f"-of-{buckets}"))
 
 
-class _Folder:
+class TableFolder:
     """The file system calls that a table needs, for paths beside and below its folder."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -79,7 +79,7 @@ class _Folder:
 
 def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows of a bucketed table, or None if it was never written."""
-    folder = _Folder(spark, path)
+    folder = TableFolder(spark, path)
     folder.finish()
     return spark.read.parquet(path).drop("bucket") if folder.buckets() else None
 
@@ -91,7 +91,7 @@ def change_buckets(spark: SparkSession, path: str, changed: DataFrame, keys: lis
     ``change`` gets the rows of those buckets (None for a table that does not exist yet) and returns their new
     rows. Buckets written by an earlier process are kept beside the table as ``<name>.before-<token>``.
     """
-    folder = _Folder(spark, path)
+    folder = TableFolder(spark, path)
     folder.finish()
     stored = folder.buckets()
     name = bucket_name(keys, stored or buckets)

@@ -58,7 +58,7 @@ def test_a_stop_while_buckets_move_in_is_mended(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "t")
     old, new = ({k: v for k in range(40)} for v in ("old", "new"))
     merge_buckets(spark, table(spark, old), path, ["k"], buckets=8)
-    move, moves = buckets._Folder.move, []
+    move, moves = buckets.TableFolder.move, []
 
     def stopping(self, source, target):
         moves.append(source)
@@ -66,7 +66,7 @@ def test_a_stop_while_buckets_move_in_is_mended(spark, tmp_path, monkeypatch):
             raise KeyboardInterrupt
         move(self, source, target)
 
-    monkeypatch.setattr(buckets._Folder, "move", stopping)
+    monkeypatch.setattr(buckets.TableFolder, "move", stopping)
     with pytest.raises(KeyboardInterrupt):
         merge_buckets(spark, table(spark, new), path, ["k"])
     monkeypatch.undo()
