@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fuelyard.llm.graph import written
 from fuelyard.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 3000
 DICTIONARY_BYTES = 64 << 10
-SAMPLE_CHARS = 4000
+PIECE_BYTES = 128
 WINDOW_BYTES = 2048
 LEVEL = 3
 THRESHOLD = 0.3
@@ -82,22 +85,15 @@ def _fit_curve(rows: np.ndarray, labels: np.ndarray, ridge: float = 1e-2, steps:
     return tuple(weights.tolist())
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Pieces from all over the sample, as many as fit."""
-    each = max(200, DICTIONARY_BYTES // max(1, len(texts)))
-    parts = [t[: 10 * each].encode("utf-8", "surrogatepass")[:each] for t in texts]
-    return b"\n".join(parts)[-DICTIONARY_BYTES:]
-
-
-def fit_quality(good: list[str], bad: list[str]) -> QualityModel | None:
-    """A model from labelled texts: every second one builds the dictionaries, the others fit the curve."""
-    if len(good) < 2 or len(bad) < 2:
-        return None
-    empty = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]), (0.0,) * 4)
-    scorer = empty.scorer()
-    rows = np.array([scorer.features(t) for t in good[1::2] + bad[1::2]])
-    labels = np.array([1.0] * len(good[1::2]) + [0.0] * len(bad[1::2]))
-    return QualityModel(empty.good, empty.bad, _fit_curve(rows, labels))
+def pieces(text: str, size: int) -> bytes:
+    """About ``size`` bytes of a text, in short pieces from places all over it that a hash of the text chooses."""
+    data = text.encode("utf-8", "surrogatepass")
+    if len(data) <= size:
+        return data
+    each = min(size, PIECE_BYTES)
+    draw = np.random.default_rng(crc32(data))
+    starts = draw.integers(0, len(data) - each + 1, ceil(size / each))
+    return b"\n".join(data[s : s + each] for s in sorted(starts.tolist()))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -108,17 +104,41 @@ def held_out(doc_id: Column) -> Column:
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel | None:
     """A model from at most ``per_class`` labelled documents of either quality, none of them held out.
 
-    The sample is the labelled ids with the smallest hashes, so it does not depend on row order. Without
-    labelled documents of both qualities there is no model. Of rows that repeat an id, one text is used.
+    The sample is the labelled ids with the smallest hashes, so it does not depend on row order. Half of them fill
+    the dictionaries, each text with pieces from all over it; the curve is fitted on the other half, whole texts.
+    Texts stay on the executors. Without two labelled documents of both qualities, one in each half, there is no
+    model. Of rows that repeat an id, one text is used.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     ids = usable.select("doc_id", "quality").distinct()
     order = F.xxhash64("doc_id")
     chosen = [ids.where(F.col("quality") == q).orderBy(order, "doc_id").limit(per_class) for q in (0, 1)]
-    texts = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text <> ''")
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = found.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).orderBy(order, "doc_id", "quality").collect()
-    return fit_quality([r.text for r in rows if r.quality == 1], [r.text for r in rows if r.quality == 0])
+    texts = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    half = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0).alias("teaches")
+    found = written(texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("doc_id", "quality", half, "text"), "labelled-texts")
+    counts = {(r["quality"], r["teaches"]): r["count"] for r in found.groupBy("quality", "teaches").count().collect()}
+    if len(counts) < 4:
+        return None
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [pieces(t.as_py(), ceil(DICTIONARY_BYTES / counts[q.as_py(), True])) for q, t in zip(batch["quality"], batch["text"])]
+            yield pa.record_batch([batch["doc_id"], batch["quality"], pa.array(parts, pa.binary())], names=["doc_id", "quality", "piece"])
+
+    taken = found.where("teaches").select("doc_id", F.col("quality").cast("int"), "text").mapInArrow(take, "doc_id long, quality int, piece binary")
+    rows = taken.orderBy(order, "doc_id").collect()
+    good, bad = (b"\n".join(bytes(r["piece"]) for r in rows if r["quality"] == q)[:DICTIONARY_BYTES] for q in (1, 0))
+    blank = QualityModel(good, bad, (0.0,) * 4)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = blank.scorer()
+        for batch in batches:
+            features = pa.array([scorer.features(t.as_py()) for t in batch["text"]], pa.list_(pa.float64()))
+            yield pa.record_batch([batch["quality"], features], names=["quality", "features"])
+
+    measured = found.where("NOT teaches").select(F.col("quality").cast("int"), "text").mapInArrow(measure, "quality int, features array<double>").collect()
+    weights = _fit_curve(np.array([r["features"] for r in measured]), np.array([float(r["quality"]) for r in measured]))
+    return QualityModel(good, bad, weights)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ and vectors meet block by block, so no task holds either table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -27,8 +28,9 @@ TOP = 20
 SCALE = 64
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 1024
-READ_FIRST = 0.25
-WORTH_RESOLVING = 0.1
+# Shares of the lists after which the bounds are looked at; a query stops reading once few vectors stay open.
+DEPTHS = (0.25, 0.5, 0.75, 0.9, 0.97, 1.0)
+OPEN_SHARE = 1 / 16
 
 
 def score_bounds(queries: np.ndarray, vectors: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,29 +46,36 @@ def score_bounds(queries: np.ndarray, vectors: np.ndarray, depth: int) -> tuple[
     return low, high
 
 
-def _best_of_block(top: int, read_first: float):
+def open_vectors(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, float]]:
+    """For every query its position, the vectors that may be among its ``k`` best, and the share of the lists it read.
+
+    All queries read on together; each stops at the first depth at which its bounds leave few vectors open. At the
+    end of the lists the bounds are the scores themselves.
+    """
+    n = len(vectors)
+    left = np.arange(len(queries))
+    for share in DEPTHS:
+        low, high = score_bounds(queries[left], vectors, max(1, int(share * n)))
+        able = high >= np.partition(low, n - k, axis=1)[:, [n - k]]
+        stops = (able.sum(axis=1) <= max(2 * k, OPEN_SHARE * n)) | (share == DEPTHS[-1])
+        for at in np.flatnonzero(stops):
+            yield int(left[at]), np.flatnonzero(able[at]), share
+        left = left[~stops]
+        if not len(left):
+            return
+
+
+def _best_of_block(top: int):
     def best(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         ids, query_ids = vectors.column("vec_id").to_numpy(), queries.column("query_id").to_numpy()
         if len(ids) and len(query_ids):
             x, q = matrix(vectors.column("vector")), matrix(queries.column("vector"))
-            k = min(top + 1, len(ids))
-            probe = q[:: max(1, len(q) // 16)]
-            low, high = score_bounds(probe, x, max(1, int(read_first * len(x))))
-            outside = np.mean(high >= np.partition(low, len(ids) - k, axis=1)[:, [len(ids) - k]])
-            stops = outside <= WORTH_RESOLVING
-            if stops:
-                low, high = score_bounds(q, x, max(1, int(read_first * len(x))))
-                edges = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k]
-            else:
-                scores = q @ x.T
-            for i, query in enumerate(query_ids):
-                open_ = np.flatnonzero(high[i] >= edges[i]) if stops else np.arange(len(ids))
-                found = x[open_] @ q[i] if stops else scores[i]
-                if query in (own := ids[open_]):
-                    open_, found = open_[own != query], found[own != query]
-                at = best_rows(found, ids[open_], top)
-                out.append((np.full(len(at), query), ids[open_[at]], found[at].astype(np.int64)))
+            for i, able, _ in open_vectors(q, x, min(top + 1, len(ids))):
+                able = able[ids[able] != query_ids[i]]
+                found = x[able] @ q[i]
+                at = best_rows(found, ids[able], top)
+                out.append((np.full(len(at), query_ids[i]), ids[able[at]], found[at].astype(np.int64)))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 
@@ -80,7 +89,6 @@ def top_inner_products(
     top: int = TOP,
     scale: int = SCALE,
     query_every: int = QUERY_EVERY,
-    read_first: float = READ_FIRST,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``top`` best vectors for every query, exactly.
 
@@ -104,7 +112,7 @@ def top_inner_products(
 
     left = cells.select("vec_id", "vector", block(vector_blocks, 1).alias("v"), all_of(query_blocks).alias("q"))
     right = queries.select(F.col("vec_id").alias("query_id"), "vector", all_of(vector_blocks).alias("v"), block(query_blocks, 2).alias("q"))
-    found = left.groupBy("v", "q").cogroup(right.groupBy("v", "q")).applyInArrow(_best_of_block(top, read_first), "query_id bigint, vec_id bigint, score bigint")
+    found = left.groupBy("v", "q").cogroup(right.groupBy("v", "q")).applyInArrow(_best_of_block(top), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from fuelyard.llm.neighbours import nearest_vectors
-from fuelyard.llm.top_k import score_bounds, top_inner_products
+from fuelyard.llm.top_k import open_vectors, score_bounds, top_inner_products
 
 
 def invented_vectors(n: int, width: int, seed: int) -> np.ndarray:
@@ -79,3 +79,14 @@ def test_few_or_no_vectors(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_vectors(few).collect()] == [(0, 1, 1)]
     assert sorted((r.rank, r.vec_id, r.score) for r in top_inner_products(few).collect()) == [(1, 1, 64 * 32), (2, 2, 0)]
     assert nearest_vectors(few.limit(0)).count() == 0 and top_inner_products(few.limit(0)).count() == 0
+
+
+def test_queries_stop_reading_when_their_bounds_close():
+    x = np.floor(64 * invented_vectors(600, 5, 3))
+    q = np.concatenate([x[:30], 40 * np.eye(5)])
+    depths = {}
+    for i, able, share in open_vectors(q, x, 5):
+        depths[i] = share
+        scores = x @ q[i]
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(able.tolist())
+    assert sorted(depths) == list(range(35)) and min(depths.values()) < 0.5
