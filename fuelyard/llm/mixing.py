@@ -12,6 +12,7 @@ All work on documents is done with DataFrame expressions.
 
 from __future__ import annotations
 
+import logging
 from math import log
 
 import numpy as np
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from fuelyard.llm.graph import written
 from fuelyard.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 20_000
 MARKERS = 50
 FLATTENING = 0.7
-STEPS = 12
+STEPS_WITHOUT_GAIN = 4
 TOLERANCE = 1e-4
 
 
@@ -106,7 +109,8 @@ def fit_rates(members: DataFrame, n_domains: int, targets: list[float] | None, l
     """The gradient steps whose rates bring ``members(tokens, posteriors)`` to the target shares.
 
     Without ``targets`` the present shares are flattened towards equal ones. The corpus grows as far as
-    needed for no domain to lose tokens.
+    needed for no domain to lose tokens. Steps go on while they bring the shares closer; a gap that remains is an
+    error for given targets, and a warning for flattened shares, which are no promise.
     """
     p = F.col("posteriors")
     pairs = [(i, j) for i in range(n_domains) for j in range(i + 1)]
@@ -114,8 +118,8 @@ def fit_rates(members: DataFrame, n_domains: int, targets: list[float] | None, l
     if not total or not n_domains:
         return []
     steps: list[list[float]] = []
-    wanted = None
-    for _ in range(STEPS):
+    wanted, least_gap, idle = None, float("inf"), 0
+    while True:
         rated = members.select("tokens", "posteriors", _rate("posteriors", steps, least).alias("rate"))
         free = F.when((F.col("rate") > least) | F.lit(not steps), F.col("tokens")).otherwise(0)
         sums = rated.agg(
@@ -127,7 +131,15 @@ def fit_rates(members: DataFrame, n_domains: int, targets: list[float] | None, l
             shares = np.array(targets, dtype=float) if targets else held**FLATTENING
             shares = shares / shares.sum()
             wanted = shares * max(h / s for h, s in zip(held, shares) if s > 0)
-        if np.abs(held - wanted).max() < TOLERANCE:
+        gap = float(np.abs(held - wanted).max())
+        if gap < TOLERANCE:
+            break
+        idle = 0 if gap < 0.9 * least_gap else idle + 1
+        least_gap = min(gap, least_gap)
+        if idle >= STEPS_WITHOUT_GAIN:
+            if targets:
+                raise ValueError(f"the target shares are out of reach: {gap:.2%} of the tokens remain misplaced")
+            logger.warning("mixing: the flattened shares are missed by %.2f%% of the tokens", 100 * gap)
             break
         overlap = np.zeros((n_domains, n_domains))
         for i, j in pairs:

@@ -9,7 +9,9 @@ usual digest length, UUIDs, numbers), which look random without being secret.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +34,9 @@ IDENTIFIER = re.compile(
     r"[0-9_=+/-]+|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 )
+# Hex of a usual digest length that stands within a longer string.
+DIGEST = re.compile(r"(?<![0-9a-fA-F])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})(?![0-9a-fA-F])")
+MIN_RANDOM = 20
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 CHARS_PER_TOKEN = 2.0
 
@@ -46,19 +51,27 @@ class Span(NamedTuple):
 
 
 def find_secrets(text: str, folder: str, chars_per_token: float = CHARS_PER_TOKEN) -> list[Span]:
-    """All findings of a text by start, then kind. ``random`` ones never overlap the others."""
+    """All findings of a text by start, then kind.
+
+    A string is ``random`` as a whole, also around a hex string in it, but not where a named credential or an
+    access key was found already.
+    """
     found = []
     if ASSIGN_HINT.search(text):
         found = [Span(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     if "AKIA" in text:
         found += [Span(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
+    found.sort()
+    starts = [s.start for s in found]
+    ends = list(accumulate((s.end for s in found), max))
     found += [Span(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
-    taken = sorted((s.start, s.end) for s in found)
     for m in UNBROKEN.finditer(text):
         word = m[0]
-        if IDENTIFIER.fullmatch(word) or any(a < m.end() and m.start() < b for a, b in taken):
+        before = bisect_left(starts, m.end())
+        if IDENTIFIER.fullmatch(word) or before and ends[before - 1] > m.start():
             continue
-        if len(word) < chars_per_token * len(encoding(folder).encode_ordinary(word)):
+        rest = DIGEST.sub("", word)
+        if len(rest) >= MIN_RANDOM and len(rest) < chars_per_token * len(encoding(folder).encode_ordinary(rest)):
             found.append(Span(m.start(), 3, m.end(), m.start()))
     return sorted(found)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from corpus_pipeline import keep_one_of_near_copies, mask_secrets
+from corpus_pipeline import keep_good_text, keep_one_of_near_copies, mask_secrets, mix_languages
 
 
 def test_near_copies_are_judged_by_row_not_by_id(spark):
@@ -25,3 +25,14 @@ def test_every_reported_hex_string_is_masked(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
     got = {r.doc_id: (r.text, r.n_chars) for r in mask_secrets(spark, docs, "").collect()}
     assert got == {1: ("card [secret] end", 17), 2: ("md5 [secret] end", 16), 3: ("plain", 5)}
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    rows = [(1, "a plain text", "en", 12, "s", "k", 5, "p"), (1, "a plain text", "en", 12, "s", "k", 5, "p"), (2, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, Score string, secrets string, tokens int, rate string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (keep_good_text, keep_one_of_near_copies, mask_secrets, mix_languages):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.collect()} == set(rows), stage.__name__
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
