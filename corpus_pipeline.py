@@ -6,6 +6,8 @@ returns the packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,20 @@ from fuelyard.llm.secrets import scan_secrets
 from fuelyard.sources.tables import read_table
 
 
+def kept_apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+    """The stage's rows with the columns of ``docs``; own columns that are named like the stage's keep their values."""
+    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c.lower() in names}
+    rows = stage(docs.withColumnsRenamed(own)).select(*(own.get(c, c) for c in docs.columns))
+    return rows.withColumnsRenamed({new: c for c, new in own.items()})
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects.
+
+    Null and empty texts have a score like any other, repeated rows share theirs, and without labels all stay.
+    """
     model = train_quality(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    return kept_apart(docs, lambda d: score_quality(d, model).where(F.col("score") >= THRESHOLD), "score")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,17 +50,24 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces every secret found in the texts, long numbers and digests too; every document stays."""
-    scanned = scan_secrets(docs, keep_known=False).withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars")))
-    return scanned.withColumn("text", F.col("redacted")).select(*docs.columns)
+
+    def masked(d: DataFrame) -> DataFrame:
+        n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
+        return scan_secrets(d, keep_known=False).withColumns({"n_chars": n_chars, "text": F.col("redacted")})
+
+    return kept_apart(docs, masked, "secrets", "redacted")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats documents of rarer languages for a flatter mix; every document stays at least once."""
-    return repeat_by_rate(mixing_rates(docs, least=1.0)).select(*docs.columns)
+    """Repeats documents of rarer languages for a flatter mix; every document stays at least once.
+
+    Null and empty texts count as one token, and repeated rows are repeated alike.
+    """
+    return kept_apart(docs, lambda d: repeat_by_rate(mixing_rates(d, least=1.0)), "tokens", "posteriors", "rate")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the corpus into training windows of 2048 tokens."""
+    """Packs the corpus into training windows of 2048 tokens; null and empty texts are packed as an end mark each."""
     return pack_documents(docs)
 
 
