@@ -37,7 +37,7 @@ from fuelyard.sources.tables import read_table
 
 SIMILARITY_PERCENT = 80
 BLOCK = 2048
-FLUSH_KEYS = 2_000_000
+FLUSH_KEYS = 1_000_000
 KEYS_PER_BUCKET = 1_000_000
 BROADCAST_BYTES = 32 << 20
 
