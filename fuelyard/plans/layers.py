@@ -16,7 +16,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fuelyard.functions.expressions import (
     as_of_datetime,
