@@ -1,11 +1,14 @@
 """Approximate nearest neighbours with balanced posting lists and an in-memory graph of centroids.
 
 Cluster centres are fitted on a bounded sample; every vector is then indexed. A vector near the border
-of several clusters is stored in each of their posting lists. Lists that grow too long are split into
-parts that are searched like lists of their own. A query walks a graph of the centres, collects those
-whose distance is within a ratio of the nearest one's, and searches only their lists. The ratio is the
-smallest that finds enough of the true neighbours of sample vectors within the sample. Where these lists
-hold too few vectors, as around an outlying one, the next nearest lists are searched too.
+of several clusters is stored in each of their posting lists. A query walks a graph of the centres,
+collects those whose distance is within a ratio of the nearest one's, and searches only their lists. The
+ratio is the smallest that finds enough of the true neighbours of sample vectors within the sample. Where
+these lists hold too few vectors, as around an outlying one, the next nearest lists are searched too.
+
+A list that is too long is divided into cells around centres of its own, and these again while they are
+too long. Queries choose among the cells as they do among lists, so the number of centres grows with the
+table and the work of a query does not. Only lists of equal vectors stay long; tasks share them.
 
 Nearness is the largest inner product. One more coordinate gives all vectors the same length, so that
 the largest inner product is the smallest distance.
@@ -31,7 +34,7 @@ from fuelyard.sources.tables import read_table
 TOP = 20
 SAMPLE = 20_000
 LIST_SIZE = 256
-MAX_CENTRES = 4096
+SAMPLE_IN_LIST = 4096
 COPIES = 2
 BORDER = 1.15
 TARGET_RECALL = 0.96
@@ -126,6 +129,82 @@ def fit_ratio(graph: CentreGraph, sample: np.ndarray, top: int, target: float, t
     return 2.0
 
 
+def as_queries(vectors: np.ndarray) -> np.ndarray:
+    """Queries of unit length beside levelled vectors; the added coordinate is zero."""
+    return np.hstack([vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None], np.zeros((len(vectors), 1))])
+
+
+CELLS = "list string, parts int, centres array<double>, held array<bigint>"
+
+
+def _fit_cells(longest: float, list_size: int):
+    def fit(rows: pa.Table) -> pa.Table:
+        """The centres within one list, and about how many of its vectors each holds; none if it cannot be divided."""
+        x, size = level(matrix(rows.column("vector")), longest), rows.column("size")[0].as_py()
+        centres = fit_centres(x, min(ceil(size / list_size), ceil(len(x) / 8)))
+        counts = np.bincount(distances(x, centres).argmin(axis=1), minlength=len(centres))
+        centres, counts = centres[counts > 0], counts[counts > 0]
+        row = {"list": rows.column("list")[0].as_py(), "parts": ceil(size / SAMPLE_IN_LIST), "centres": centres.ravel(), "held": counts * size // len(x)}
+        kinds = [pa.string(), pa.int32(), pa.list_(pa.float64()), pa.list_(pa.int64())]
+        return pa.table({k: pa.array([v] if len(counts) > 1 else [], kind) for (k, v), kind in zip(row.items(), kinds)})
+
+    return fit
+
+
+def _choose_cells(choose):
+    """Replaces the list of every row by those of its cells that ``choose(rows, centres, held)`` names, nearest first."""
+
+    def move(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        rows = rows.drop_columns(["part"])
+        if not rows.num_rows:
+            return rows
+        held = cells.column("held")[0].values.to_numpy()
+        chosen = choose(rows, cells.column("centres")[0].values.to_numpy().reshape(len(held), -1), held)
+        moved = rows.take(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]))
+        names = [f"{name}/{cell}" for name, cs in zip(rows.column("list").to_pylist(), chosen) for cell in cs]
+        moved = moved.set_column(moved.column_names.index("list"), "list", pa.array(names, pa.string()))
+        if "place" in moved.column_names:
+            later = np.concatenate([np.arange(len(c)) for c in chosen])
+            place = moved.column("place").to_numpy() + later
+            moved = moved.set_column(moved.column_names.index("place"), "place", pa.array(place, pa.int32()))
+        return moved
+
+    return move
+
+
+def _into_cells(rows: DataFrame, cells: DataFrame, id_col: str, choose) -> DataFrame:
+    """``rows`` with every divided list replaced by cells; the rows of a list are dealt over several tasks."""
+    part = F.pmod(F.xxhash64(id_col), F.col("parts")).cast("int")
+    left = rows.join(cells.select("list", "parts"), "list").select(*rows.columns, part.alias("part"))
+    right = cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    moved = left.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_choose_cells(choose), rows.schema)
+    return written(rows.join(cells.select("list"), "list", "left_anti").select(*rows.columns).union(moved), "cells")
+
+
+def divide_lists(stored: DataFrame, asked: DataFrame, longest: float, list_size: int, ratio: float, enough: int) -> tuple[DataFrame, DataFrame]:
+    """``stored(vec_id, vector, list)`` and the queries ``asked`` with cells in place of lists that are too long.
+
+    The centres of a list are fitted on about ``SAMPLE_IN_LIST`` of its vectors, chosen by hashed ids. A query
+    goes to the cells within ``ratio`` of the nearest one's distance, and on until they hold about ``enough``.
+    """
+
+    def nearest(rows: pa.Table, centres: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
+        return list(distances(level(matrix(rows.column("vector")), longest), centres).argmin(axis=1)[:, None])
+
+    def near(rows: pa.Table, centres: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
+        graph = CentreGraph(centres)
+        return [graph.filled(x, graph.near(x, ratio), held, enough) for x in as_queries(matrix(rows.column("vector")))]
+
+    while True:
+        long = stored.groupBy("list").agg(F.count("*").alias("size")).where(F.col("size") > 4 * list_size)
+        drawn = F.pmod(F.xxhash64("vec_id", "list"), F.lit(1 << 20)) * F.col("size") < F.lit(SAMPLE_IN_LIST << 20)
+        sample = stored.join(long, "list").where(drawn).select("list", "size", "vector")
+        cells = written(sample.groupBy("list").applyInArrow(_fit_cells(longest, list_size), CELLS), "centres")
+        if cells.isEmpty():
+            return stored, asked
+        stored, asked = _into_cells(stored, cells, "vec_id", nearest), _into_cells(asked, cells, "query_id", near)
+
+
 def _search(top: int):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out = []
@@ -165,7 +244,7 @@ def nearest_vectors(
     Queries are the rows whose id is divisible by ``query_every``; a query's own id is no candidate.
     It has fewer than ``top`` rows only if there are fewer candidates.
     Centres and the search ratio are fitted on at most ``sample_rows`` vectors (those with the smallest
-    hashed ids); all vectors are indexed. ``score`` is the inner product of the original vectors in
+    hashed ids), and the centres of a long list on a sample of that list; all vectors are indexed. ``score`` is the inner product of the original vectors in
     double precision; ties go to the smaller id. Rows repeated under one id count once. Zero and unusable
     vectors take no part, other columns are ignored, and an empty table gives no rows.
     """
@@ -178,7 +257,7 @@ def nearest_vectors(
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     drawn = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()
     sample = level(matrix(drawn.column("vector")), longest)
-    graph = CentreGraph(fit_centres(sample, max(1, min(MAX_CENTRES, ceil(total / list_size), ceil(len(sample) / 8)))))
+    graph = CentreGraph(fit_centres(sample, min(ceil(total / list_size), ceil(len(sample) / 8))))
     ratio = fit_ratio(graph, sample, top, target_recall)
 
     def index(batches):
@@ -197,38 +276,40 @@ def nearest_vectors(
                 least = np.full(len(q), -np.inf)
                 if len(sample) > enough:
                     least = longest * np.partition(q @ sample[:, :-1].T, len(sample) - enough, axis=1)[:, len(sample) - enough]
-                flat = np.hstack([q / np.sqrt(np.einsum("ij,ij->i", q, q))[:, None], np.zeros((len(q), 1))])
-                lists = pa.array([graph.filled(x, graph.near(x, ratio), held, COPIES * (top + 1)) for x in flat], pa.list_(pa.int32()))
+                lists = pa.array([graph.filled(x, graph.near(x, ratio), held, COPIES * (top + 1)) for x in as_queries(q)], pa.list_(pa.int32()))
                 yield pa.record_batch([part.column("vec_id"), part.column("vector"), lists, pa.array(least)], names=["vec_id", "vector", "lists", "least"])
 
     kind = whole.schema["vector"].dataType.simpleString()
     schema = f"vec_id bigint, vector {kind}, lists array<int>"
-    stored = written(whole.mapInArrow(index, schema).select("vec_id", "vector", F.explode("lists").alias("list")), "lists")
-    sizes = written(stored.groupBy("list").agg(F.count("*").alias("size")), "sizes")
+    listed = whole.mapInArrow(index, schema).select("vec_id", "vector", F.explode(F.col("lists").cast("array<string>")).alias("list"))
+    stored = written(listed, "lists")
     held = np.zeros(len(graph.centres), np.int64)
-    for r in sizes.collect():
-        held[r["list"]] = r["size"]
-    parts = sizes.select("list", F.ceil(F.col("size") / (4 * list_size)).cast("int").alias("parts"))
-    left = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
+    for r in stored.groupBy("list").count().collect():
+        held[int(r["list"])] = r["count"]
     queries = whole.where(F.col("vec_id") % query_every == 0).mapInArrow(choose, f"{schema}, least double")
     queries = written(queries.withColumnRenamed("vec_id", "query_id"), "queries")
 
     def search(asked: DataFrame, stored_in: DataFrame) -> DataFrame:
+        """The best of the lists named in ``asked``; several tasks share a long list."""
+        parts = stored_in.groupBy("list").agg(F.ceil(F.count("*") / (4 * list_size)).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
+        left = stored_in.join(parts, "list").withColumn("part", part).drop("parts")
         right = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-        found = stored_in.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_search(top), result)
+        found = left.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_search(top), result)
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
         return written(ranked.select("query_id", "rank", "vec_id", "score"), "found")
 
-    placed = queries.select("query_id", "vector", "least", F.posexplode("lists").alias("place", "list"))
-    first = search(placed.withColumn("least", F.when(F.col("place") == 0, float("-inf")).otherwise(F.col("least"))).drop("place"), left)
+    placed = queries.select("query_id", "vector", "least", F.posexplode(F.col("lists").cast("array<string>")).alias("place", "list"))
+    cells, placed = divide_lists(stored, placed, longest, list_size, ratio, COPIES * (top + 1))
+    first = search(placed.withColumn("least", F.when(F.col("place") == 0, float("-inf")).otherwise(F.col("least"))).drop("place"), cells)
     full = first.where(F.col("rank") == top).select("query_id")
     short = written(queries.join(full, "query_id", "left_anti"), "short")
     if short.isEmpty():
         return first
-    again = short.select("query_id", "vector", F.lit(float("-inf")).alias("least"), F.explode("lists").alias("list"))
-    second = search(again, left.join(again.select("list").distinct(), "list", "left_semi"))
+    again = short.select("query_id", "vector", F.lit(float("-inf")).alias("least"), F.explode(F.col("lists").cast("array<string>")).alias("list"))
+    second = search(again, stored.join(again.select("list").distinct(), "list", "left_semi"))
     return first.join(full, "query_id", "left_semi").union(second)
 
 

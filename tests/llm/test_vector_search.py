@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from fuelyard.llm.neighbours import nearest_vectors
+from fuelyard.llm.neighbours import divide_lists, nearest_vectors
 from fuelyard.llm.top_k import open_vectors, score_bounds, top_inner_products
 
 
@@ -64,6 +64,28 @@ def test_neighbours_recall_and_scores(spark):
         assert np.allclose([r.score for r in found], [x[q] @ x[r.vec_id] for r in found], rtol=1e-12)
 
 
+def test_long_lists_are_divided_around_centres_of_their_own(spark):
+    x = invented_vectors(6000, 16, 6)
+    x[2000:2900] = x[2000]
+    rows = spark.createDataFrame([(i, "7", v.tolist()) for i, v in enumerate(x)], "vec_id bigint, list string, vector array<double>")
+    asked = rows.where("vec_id % 20 = 0").selectExpr("vec_id query_id", "vector", "0D least", "0 place", "list")
+    stored, placed = divide_lists(rows, asked, float(np.sqrt((x**2).sum(axis=1).max())), 32, 1.1, 40)
+    sizes = {r["list"]: r["count"] for r in stored.groupBy("list").count().collect()}
+    assert sum(sizes.values()) == 6000
+    equal = stored.where("vec_id BETWEEN 2000 AND 2899").select("list").distinct().collect()
+    assert len(equal) == 1 and all(n <= 128 for name, n in sizes.items() if name != equal[0]["list"])
+    assert placed.where("place = 0").count() == 300
+
+    got: dict = {}
+    for r in nearest_vectors(table(spark, x), sample_rows=400, list_size=32).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    true = brute_force(x, 20)
+    equals = set(range(2000, 2900))
+    assert got.keys() == true.keys() and all(len(v) == 20 for v in got.values())
+    hits = sum(len(got[q] & {i for i, _ in true[q]}) for q in true if q not in equals)
+    assert hits >= 0.9 * 20 * len(true.keys() - equals)
+
+
 def test_outlying_vectors_find_as_many_neighbours_as_others(spark):
     x = np.round(0.05 * np.random.default_rng(5).normal(size=(2000, 16)), 6)
     for i in range(6):
