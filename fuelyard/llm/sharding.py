@@ -17,6 +17,7 @@ from fuelyard.sources.tables import read_table
 
 SHARDS = 8
 ROUNDS = 4
+LARGE_GROUPS = 1000
 
 
 def _counts(rows: DataFrame, shards: int) -> list[int]:
@@ -24,6 +25,20 @@ def _counts(rows: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
+def _with_group(rows: DataFrame, facts: DataFrame, total: int) -> DataFrame:
+    """``rows`` with the columns of their group in ``facts(of, held, ...)``, null without one.
+
+    Groups that hold over a thousandth of all ``total`` rows are a thousand at most. They are broadcast, so that the
+    rows of a very large group stay spread over their tasks; all other groups are joined by key.
+    """
+    facts = written(facts, "groups")
+    large = facts.where(F.col("held") * LARGE_GROUPS > total)
+    in_large = rows.join(F.broadcast(large), F.col("group") == F.col("of"))
+    others = rows.join(F.broadcast(large.select("of")), F.col("group") == F.col("of"), "left_anti")
+    small = facts.where(F.col("held") * LARGE_GROUPS <= total)
+    return in_large.unionByName(others.join(small, F.col("group") == F.col("of"), "left")).drop("of", "held")
+
+
 def _propagate(rows: DataFrame, shards: int, capacity: int, turn: int) -> tuple[DataFrame, int]:
     """One round of moves towards the shards that hold most of each group; also how many rows moved."""
     share = rows.where("members > 1").groupBy("group", "shard").agg(F.count("*").alias("here"), F.max("members").alias("members"))
@@ -34,11 +49,11 @@ def _propagate(rows: DataFrame, shards: int, capacity: int, turn: int) -> tuple[
     homes = (
         ranked.where(F.col("place") < F.ceil(F.col("members") / capacity))
         .groupBy(F.col("group").alias("of"))
-        .agg(F.sort_array(F.collect_list("shard")).alias("homes"))
+        .agg(F.max("members").alias("held"), F.sort_array(F.collect_list("shard")).alias("homes"))
     )
     chosen = F.col("homes")[F.pmod(F.xxhash64("node"), F.size("homes")).cast("int")]
     goal = F.when(F.col("homes").isNull() | F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(chosen)
-    wished = written(rows.join(homes, F.col("group") == F.col("of"), "left").withColumn("goal", goal).drop("of", "homes"), "wishes")
+    wished = written(_with_group(rows, homes, shards * capacity).withColumn("goal", goal).drop("homes"), "wishes")
 
     wishes = wished.where("goal <> shard")
     asked = {r["goal"]: r["count"] for r in wishes.groupBy("goal").count().collect()}
@@ -90,13 +105,16 @@ def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(F.col(text_col), F.col(text_col).isNull()).alias("group"),
         F.lit(0).alias("all"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    rows = numbered(written(rows, "texts"), "all", [F.col("doc"), F.col("group")], "node")
-    members = rows.groupBy(F.col("group").alias("of")).agg(F.count("*").alias("members")).where("members > 1")
-    rows = rows.join(members, F.col("group") == F.col("of"), "left").drop("of", "all")
+    rows = written(rows, "texts")
+    total = rows.count()
+    members = rows.groupBy(F.col("group").alias("of")).agg(F.count("*").alias("held")).where("held > 1").withColumn("members", F.col("held"))
+    rows = numbered(rows, "all", [F.col("doc"), F.col("group"), F.col("row")], "node").drop("all", "row")
+    rows = _with_group(written(rows, "numbered"), members, total)
     rows = rows.withColumn("members", F.coalesce("members", F.lit(1))).withColumn("shard", F.pmod("node", F.lit(shards)).cast("int"))
     rows = written(rows, "dealt")
-    capacity = max(1, -(-rows.count() // shards))
+    capacity = max(1, -(-total // shards))
     for turn in range(rounds):
         rows, wishes = _propagate(rows, shards, capacity, turn)
         rows = written(rows, "moved")
