@@ -1,10 +1,11 @@
 """Approximate nearest neighbours with balanced posting lists and an in-memory graph of centroids.
 
 Cluster centres are fitted on a bounded sample; every vector is then indexed. A vector near the border
-of several clusters is stored in each of their posting lists. A query walks a graph of the centres,
-collects those whose distance is within a ratio of the nearest one's, and searches only their lists. The
-ratio is the smallest that finds enough of the true neighbours of sample vectors within the sample. Where
-these lists hold too few vectors, as around an outlying one, the next nearest lists are searched too.
+of several clusters is stored in each of their posting lists. The sample tells how far a query must look to meet
+twice as many vectors as wanted. The query walks a graph of the centres, collects those within a ratio of
+that distance, and searches only their lists. The ratio is the smallest that finds enough of the true
+neighbours of sample vectors, asked as queries are, within the sample. Where these lists hold too few
+vectors, as around an outlying one, the next nearest lists are searched too.
 
 A list that is too long is divided into cells around centres of its own, and these again while they are
 too long. Queries choose among the cells as they do among lists, so the number of centres grows with the
@@ -13,7 +14,7 @@ table and the work of a query does not. Only lists of equal vectors stay long; t
 Nearness is the largest inner product. One more coordinate gives all vectors the same length, so that
 the largest inner product is the smallest distance.
 
-The sample also tells each query a score that twice as many vectors as wanted reach already. Lists other
+The same sample vectors give each query a score that is reached already. Lists other
 than the nearest one report only vectors that reach it, so what the lists send on stays small. Queries
 that find too few vectors this way search their lists again without that score.
 """
@@ -39,6 +40,7 @@ COPIES = 2
 BORDER = 1.15
 TARGET_RECALL = 0.96
 GRAPH_DEGREE = 24
+BEAM = 48
 
 
 def level(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -53,27 +55,33 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class CentreGraph:
-    """Cluster centres, each linked with its nearest others."""
+    """Cluster centres, each linked with its nearest others and with those it is among the nearest of."""
 
     def __init__(self, centres: np.ndarray) -> None:
         self.centres = centres
         between = distances(centres, centres)
         degree = min(GRAPH_DEGREE, len(centres))
-        self.links = np.argsort(between, axis=1, kind="stable")[:, :degree]
-        self.starts = np.arange(0, len(centres), max(1, len(centres) // 8))
+        self.linked = np.zeros((len(centres), len(centres)), dtype=bool)
+        np.put_along_axis(self.linked, np.argsort(between, axis=1, kind="stable")[:, :degree], True, axis=1)
+        self.linked |= self.linked.T
+        self.starts = np.arange(0, len(centres), 8)
 
-    def near(self, query: np.ndarray, ratio: float) -> np.ndarray:
-        """Centres within ``ratio`` times the distance of the nearest one found, nearest first."""
+    def near(self, query: np.ndarray, reach: float) -> np.ndarray:
+        """The nearest centre found and all others within the distance ``reach``, nearest first.
+
+        The walk also follows the links of the ``BEAM`` nearest centres it has seen, so that it gets past
+        those from which no link leads nearer.
+        """
         seen = np.full(len(self.centres), np.inf)
         opened = np.zeros(len(self.centres), dtype=bool)
         new = self.starts
         while len(new):
             seen[new] = np.sqrt(np.sum((self.centres[new] - query) ** 2, axis=1))
-            expand = np.flatnonzero((seen <= ratio * seen.min()) & ~opened)
+            edge = np.partition(seen, BEAM - 1)[BEAM - 1] if len(seen) > BEAM else np.inf
+            expand = np.flatnonzero((seen <= max(reach, edge)) & np.isfinite(seen) & ~opened)
             opened[expand] = True
-            new = np.unique(self.links[expand])
-            new = new[np.isinf(seen[new])]
-        found = np.flatnonzero(seen <= ratio * seen.min())
+            new = np.flatnonzero(self.linked[expand].any(axis=0) & np.isinf(seen))
+        found = np.flatnonzero((seen <= max(reach, seen.min())) & np.isfinite(seen))
         return found[np.argsort(seen[found], kind="stable")]
 
     def filled(self, query: np.ndarray, found: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
@@ -108,32 +116,41 @@ def fit_centres(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit_ratio(graph: CentreGraph, sample: np.ndarray, top: int, target: float, tests: int = 200) -> float:
-    """The smallest distance ratio that finds ``target`` of the sample's true neighbours."""
-    tested = np.arange(0, len(sample), max(1, len(sample) // tests))
-    away = distances(sample[tested], sample)
-    away[np.arange(len(tested)), tested] = np.inf
-    k = min(top, len(sample) - 1)
-    if k < 1:
-        return 1.0
-    true = np.argpartition(away, k - 1, axis=1)[:, :k]
-    stored = graph.lists_of(sample[np.unique(true)])
-    where = dict(zip(np.unique(true).tolist(), stored))
-    for ratio in np.arange(1.0, 2.0, 0.01):
-        hits = 0
-        for i, t in enumerate(tested):
-            chosen = set(graph.near(sample[t], ratio).tolist())
-            hits += sum(not chosen.isdisjoint(where[j].tolist()) for j in true[i].tolist())
-        if hits >= target * true.size:
-            return float(ratio)
-    return 2.0
-
-
 def as_queries(vectors: np.ndarray) -> np.ndarray:
     """Queries of unit length beside levelled vectors; the added coordinate is zero."""
     return np.hstack([vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None], np.zeros((len(vectors), 1))])
 
 
+def score_floors(queries: np.ndarray, sample: np.ndarray, enough: int) -> np.ndarray:
+    """The inner product that ``enough`` vectors of the levelled sample reach with each query of unit length."""
+    if len(sample) <= enough:
+        return np.full(len(queries), -np.inf)
+    return np.partition(queries @ sample.T, len(sample) - enough, axis=1)[:, len(sample) - enough]
+
+
+def looks(floors: np.ndarray) -> np.ndarray:
+    """The distance of levelled vectors that have these inner products with a query of unit length."""
+    return np.sqrt(np.maximum(2 - 2 * floors, 1e-12))
+
+
+def fit_ratio(graph: CentreGraph, sample: np.ndarray, top: int, target: float, tests: int = 400) -> float:
+    """How far, in multiples of the distance that ``looks`` tells, queries must search to find ``target`` of their neighbours."""
+    k = min(top, len(sample) - 1)
+    if k < 1:
+        return 1.0
+    tested = np.arange(0, len(sample), max(1, len(sample) // tests))
+    queries = as_queries(sample[tested, :-1])
+    scores = queries @ sample.T
+    scores[np.arange(len(tested)), tested] = -np.inf
+    true = np.argpartition(scores, len(sample) - k, axis=1)[:, len(sample) - k :]
+    stored, where = np.unique(true, return_inverse=True)
+    lists = np.array([[own[0], own[-1]] for own in graph.lists_of(sample[stored])])[where.reshape(true.shape)]
+    away = distances(queries, graph.centres)
+    needed = np.minimum(*(np.take_along_axis(away, lists[:, :, i], axis=1) for i in (0, 1)))
+    floors = score_floors(queries, sample, min(2 * top + 1, len(sample) - 1))
+    return float(np.quantile(needed / looks(floors)[:, None], target, method="higher"))
+
+
 CELLS = "list string, parts int, centres array<double>, held array<bigint>"
 
 
@@ -185,15 +202,16 @@ def divide_lists(stored: DataFrame, asked: DataFrame, longest: float, list_size:
     """``stored(vec_id, vector, list)`` and the queries ``asked`` with cells in place of lists that are too long.
 
     The centres of a list are fitted on about ``SAMPLE_IN_LIST`` of its vectors, chosen by hashed ids. A query
-    goes to the cells within ``ratio`` of the nearest one's distance, and on until they hold about ``enough``.
+    goes to the cells that are as near as the lists it searches, and on until they hold about ``enough``.
     """
 
     def nearest(rows: pa.Table, centres: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
         return list(distances(level(matrix(rows.column("vector")), longest), centres).argmin(axis=1)[:, None])
 
     def near(rows: pa.Table, centres: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
-        graph = CentreGraph(centres)
-        return [graph.filled(x, graph.near(x, ratio), held, enough) for x in as_queries(matrix(rows.column("vector")))]
+        graph, q = CentreGraph(centres), matrix(rows.column("vector"))
+        reach = ratio * looks(rows.column("least").to_numpy() / np.sqrt(np.einsum("ij,ij->i", q, q)) / longest)
+        return [graph.filled(x, graph.near(x, r), held, enough) for x, r in zip(as_queries(q), reach)]
 
     while True:
         long = stored.groupBy("list").agg(F.count("*").alias("size")).where(F.col("size") > 4 * list_size)
@@ -273,11 +291,11 @@ def nearest_vectors(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 q = matrix(part.column("vector"))
-                least = np.full(len(q), -np.inf)
-                if len(sample) > enough:
-                    least = longest * np.partition(q @ sample[:, :-1].T, len(sample) - enough, axis=1)[:, len(sample) - enough]
-                lists = pa.array([graph.filled(x, graph.near(x, ratio), held, COPIES * (top + 1)) for x in as_queries(q)], pa.list_(pa.int32()))
-                yield pa.record_batch([part.column("vec_id"), part.column("vector"), lists, pa.array(least)], names=["vec_id", "vector", "lists", "least"])
+                floors = score_floors(as_queries(q), sample, enough)
+                reach = ratio * looks(floors)
+                lists = pa.array([graph.filled(x, graph.near(x, r), held, COPIES * (top + 1)) for x, r in zip(as_queries(q), reach)], pa.list_(pa.int32()))
+                least = pa.array(floors * np.sqrt(np.einsum("ij,ij->i", q, q)) * longest)
+                yield pa.record_batch([part.column("vec_id"), part.column("vector"), lists, least], names=["vec_id", "vector", "lists", "least"])
 
     kind = whole.schema["vector"].dataType.simpleString()
     schema = f"vec_id bigint, vector {kind}, lists array<int>"

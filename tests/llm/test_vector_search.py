@@ -64,6 +64,20 @@ def test_neighbours_recall_and_scores(spark):
         assert np.allclose([r.score for r in found], [x[q] @ x[r.vec_id] for r in found], rtol=1e-12)
 
 
+def test_neighbours_are_found_whatever_the_lengths_and_groups(spark):
+    rng = np.random.default_rng(8)
+    spread = rng.normal(size=(6000, 24)) * rng.lognormal(0, 0.7, size=(6000, 1))
+    grouped = rng.normal(size=(60, 24))[rng.zipf(1.3, size=6000) % 60] + 0.4 * rng.normal(size=(6000, 24))
+    for x in (spread, grouped):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+        got: dict = {}
+        for r in nearest_vectors(rows, list_size=64).collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        true = brute_force(x, 20)
+        assert got.keys() == true.keys()
+        assert sum(len(got[q] & {i for i, _ in true[q]}) for q in true) >= 0.9 * 20 * len(true)
+
+
 def test_long_lists_are_divided_around_centres_of_their_own(spark):
     x = invented_vectors(6000, 16, 6)
     x[2000:2900] = x[2000]
