@@ -101,3 +101,17 @@ def test_download_chain_within_and_across_days(spark):
         ids = [None, *(r[0] for r in order), None]
         expected |= {(ids[i], feed, ids[i - 1], ids[i + 1]) for i in range(1, len(ids) - 1)}
     assert {tuple(r) for r in download_chain(log).collect()} == expected
+
+
+REPORTS = ["current_sales"]
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_current_values_never_sort_the_raw_records(spark, sf0001, report):
+    plan = plan_of(getattr(history, report)(spark, sf0001))
+    raw = [line for line in plan.splitlines() if "Aggregate(key" in line and "ano#" in line]
+    assert raw and all("HashAggregate" in line for line in raw)
