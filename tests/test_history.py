@@ -103,7 +103,9 @@ def test_download_chain_within_and_across_days(spark):
     assert {tuple(r) for r in download_chain(log).collect()} == expected
 
 
-REPORTS = ["current_sales"]
+REPORTS = [
+    history.current_sales,
+]
 
 
 def plan_of(df) -> str:
@@ -112,16 +114,19 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_current_values_never_sort_the_raw_records(spark, sf0001, report):
-    plan = plan_of(getattr(history, report)(spark, sf0001))
+    plan = plan_of(report(spark, sf0001))
     raw = [line for line in plan.splitlines() if "Aggregate(key" in line and "ano#" in line]
     assert raw and all("HashAggregate" in line for line in raw)
 
 
-CHANGES = ["revision_history"]
+CHANGES = [
+    history.revision_history,
+    history.revision_impact,
+]
 
 
 @pytest.mark.parametrize("report", CHANGES)
 def test_download_values_cross_the_network_once(spark, sf0001, report):
-    plan = plan_of(getattr(history, report)(spark, sf0001)).splitlines()
+    plan = plan_of(report(spark, sf0001)).splitlines()
     values = [line for line in plan if "Exchange hashpartitioning(" in line and "product#" in line]
     assert values and len({line.partition("plan_id")[0].strip(" :+-") for line in values}) == 1
