@@ -122,6 +122,7 @@ def test_current_values_never_sort_the_raw_records(spark, sf0001, report):
 CHANGES = [
     history.revision_history,
     history.revision_impact,
+    history.key_version_history,
 ]
 
 
