@@ -123,6 +123,7 @@ CHANGES = [
     history.revision_history,
     history.revision_impact,
     history.key_version_history,
+    history.delivery_diff,
 ]
 
 
