@@ -105,6 +105,7 @@ def test_download_chain_within_and_across_days(spark):
 
 REPORTS = [
     history.current_sales,
+    history.approx_volume_quantiles,
 ]
 
 
