@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from fuelyard.operators.sales import download_chain
-from fuelyard.plans import deliveries, history
+from fuelyard.plans import checks, deliveries, history
 from oracle import assert_same_rows
 
 CASES = [
@@ -106,6 +106,7 @@ def test_download_chain_within_and_across_days(spark):
 REPORTS = [
     history.current_sales,
     history.approx_volume_quantiles,
+    checks.check_anomalies,
 ]
 
 
