@@ -107,6 +107,7 @@ REPORTS = [
     history.current_sales,
     history.approx_volume_quantiles,
     checks.check_anomalies,
+    checks.check_anomalies_approx,
 ]
 
 
