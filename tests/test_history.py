@@ -108,6 +108,7 @@ REPORTS = [
     history.approx_volume_quantiles,
     checks.check_anomalies,
     checks.check_anomalies_approx,
+    history.clean_annual_sales,
 ]
 
 
