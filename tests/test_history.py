@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from fuelyard.operators.sales import download_chain
-from fuelyard.plans import checks, deliveries, history
+from fuelyard.plans import checks, deliveries, history, serving
 from oracle import assert_same_rows
 
 CASES = [
@@ -109,6 +109,7 @@ REPORTS = [
     checks.check_anomalies,
     checks.check_anomalies_approx,
     history.clean_annual_sales,
+    serving.level_shifts,
 ]
 
 
