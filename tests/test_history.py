@@ -110,6 +110,7 @@ REPORTS = [
     checks.check_anomalies_approx,
     history.clean_annual_sales,
     serving.level_shifts,
+    history.monthly_sales_by_region,
 ]
 
 
