@@ -111,6 +111,7 @@ REPORTS = [
     history.clean_annual_sales,
     serving.level_shifts,
     history.monthly_sales_by_region,
+    history.national_monthly_totals,
 ]
 
 
