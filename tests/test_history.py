@@ -112,6 +112,7 @@ REPORTS = [
     serving.level_shifts,
     history.monthly_sales_by_region,
     history.national_monthly_totals,
+    history.product_share_by_state,
 ]
 
 
