@@ -113,6 +113,7 @@ REPORTS = [
     history.monthly_sales_by_region,
     history.national_monthly_totals,
     history.product_share_by_state,
+    history.rolling_12_month_sales,
 ]
 
 
