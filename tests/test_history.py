@@ -6,8 +6,9 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from fuelyard.operators.sales import download_chain
+from fuelyard.operators.sales import current_sales_from_records, download_chain
 from fuelyard.plans import checks, deliveries, history, serving
+from fuelyard.sources.tables import feed_deliveries, feed_records
 from oracle import assert_same_rows
 
 CASES = [
@@ -128,6 +129,12 @@ def test_current_values_never_sort_the_raw_records(spark, sf0001, report):
     assert raw and all("HashAggregate" in line for line in raw)
 
 
+def test_texts_kept_with_current_values_need_no_sort_either(spark, sf0001):
+    kept = current_sales_from_records(feed_records(spark, sf0001), feed_deliveries(spark, sf0001), keep=("vendas",))
+    raw = [line for line in plan_of(kept).splitlines() if "Aggregate(key" in line and "ano#" in line]
+    assert raw and all("HashAggregate" in line for line in raw)
+
+
 CHANGES = [
     history.revision_history,
     history.revision_impact,
