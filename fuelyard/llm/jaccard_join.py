@@ -14,16 +14,18 @@ by all pairs is out of reach, so the space is cut into regions around pivot docu
 3. **Windows.** Two linked documents must meet in a territory that covers more of one of them than the
    other can lack, and by the triangle inequality their distances to the pivot within the territory
    differ by no more than their own distance. Boundary documents are replicated to every region
-   whose window they fall in.
+   whose window they fall in, as guests of the documents that are at home there.
 4. **Region join.** Within a region only documents that are not yet connected are compared, exactly,
-   on their full sets. A region too large for one task is cut again into blocks that are joined
-   with each other.
+   on their full sets, and only with documents of similar size. Guests are not compared with each other, so
+   a line that many unlike documents share costs no pairs. A region too large for one task is cut again
+   into blocks that are joined with each other.
 
 No pair is lost: every link between different texts is either found or implied by the component.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -270,6 +272,45 @@ def _sets_with_company(docs: DataFrame, described: DataFrame, width: int, percen
     return written(found.dropDuplicates(["set_id"]), "sets")
 
 
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """The sets to compare in every region: each left one of a group with each right one.
+
+    Every set finds all its partners in the regions where it is at home, so two guests are never compared. Sizes
+    of linked sets differ by no more than one band, and a pair within the pivot's own component is known.
+    """
+    band = F.floor(F.ln("n") / max(math.log(100 / percent), 0.01)).cast("int")
+    mixed = (
+        members.groupBy("pivot")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.max(F.when(F.col("set_id") == F.col("pivot"), F.col("component"))).alias("core"),
+        )
+        .where("low < high")
+    )
+    inside = members.join(mixed, "pivot").withColumns({"own_band": band, "is_open": F.col("component") != F.col("core")})
+    near = F.explode(F.sequence(F.col("own_band") - 1, F.col("own_band") + 1)).alias("own_band")
+    homes = inside.where("at_home").select("pivot", near, (F.col("held") - _slack(percent)).alias("least"))
+    placed = inside.join(homes.groupBy("pivot", "own_band").agg(F.min("least").alias("reach")), ["pivot", "own_band"]).where("held >= reach")
+
+    def role(shift: int, is_left: bool, guests: Column) -> Column:
+        return F.struct((F.col("own_band") + shift).alias("band"), F.lit(is_left).alias("is_left"), guests.alias("guests"))
+
+    roles = [F.when(F.col("is_open"), role(shift, True, ~F.col("at_home"))) for shift in (-1, 0, 1)]
+    roles += [role(0, False, F.lit(False)), F.when(F.expr("at_home AND NOT is_open"), role(0, False, F.lit(True)))]
+    sides = placed.select("pivot", "set_id", "n", "component", F.inline(F.array_compact(F.array(*roles))))
+    sides = written(sides, "sides")
+    group = ["pivot", "band", "guests"]
+    sizes = sides.groupBy(*group).agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
+    blocks = {side: F.ceil(F.col(side) / BLOCK).cast("int") for side in ("lefts", "rights")}
+    cut = sides.join(sizes.where("lefts > 0 AND rights > 0").withColumns(blocks), group)
+    own = F.pmod(F.xxhash64("set_id"), F.when(F.col("is_left"), F.col("lefts")).otherwise(F.col("rights"))).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.when(F.col("is_left"), F.col("rights")).otherwise(F.col("lefts")) - 1))
+    cut = cut.select(*group, "set_id", "n", "component", "is_left", own.alias("own"), others.alias("other"))
+    i, j = (F.when(F.col("is_left") == side, F.col("own")).otherwise(F.col("other")) for side in (True, False))
+    return cut.select(*group, "set_id", "n", "component", "is_left", i.alias("i"), j.alias("j"))
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between distinct sets that connect everything that all links connect."""
     buckets = (sets.agg(F.sum("n")).first()[0] or 0) // KEYS_PER_BUCKET + 1
@@ -290,29 +331,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     members = written(members.select("pivot", "set_id", "n", "held", "at_home", "component"), "regions")
-    regions = (
-        members.groupBy("pivot")
-        .agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.max(F.when(F.col("set_id") == F.col("pivot"), F.col("component"))).alias("core"),
-            F.min(F.when(F.col("at_home"), F.col("held") - _slack(percent))).alias("reach"),
-            F.count("*").alias("size"),
-        )
-        .where("low < high")
-        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    )
-    placed = (
-        members.join(regions, "pivot")
-        .where(F.col("held") >= F.col("reach"))
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-        .withColumn("others", F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    keep = ["pivot", "set_id", "n", "component"]
-    left = placed.where("component <> core").select(*keep, F.lit(True).alias("is_left"), F.col("block").alias("i"), F.explode("others").alias("j"))
-    right = placed.select(*keep, F.lit(False).alias("is_left"), F.explode("others").alias("i"), F.col("block").alias("j"))
-    loaded = left.union(right).join(sets.select("set_id", "items"), "set_id")
-    rest = loaded.groupBy("pivot", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint")
+    loaded = _meetings(members, percent).join(sets.select("set_id", "items"), "set_id")
+    rest = loaded.groupBy("pivot", "band", "guests", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint")
     return stars.union(rest)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from fuelyard.llm.jaccard_join import jaccard_components
+from fuelyard.llm.jaccard_join import _meetings, jaccard_components
 
 
 def shingles(text: str | None) -> frozenset:
@@ -78,6 +78,13 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert {r.component_id for r in jaccard_components(docs).collect()} == {0}
 
 
+def test_unlike_texts_that_share_a_line_are_not_compared(spark):
+    short = [(1, 1, 20, 13, True, 1), (1, 2, 21, 13, True, 2)]
+    long = [(1, i, 350, 13, False, i) for i in range(3, 3000)]
+    members = spark.createDataFrame(short + long, "pivot long, set_id long, n long, held long, at_home boolean, component long")
+    assert {r.set_id for r in _meetings(members, 80).collect()} == {1, 2}
+
+
 def test_empty_tables_and_clashing_columns(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard_components(empty).count() == 0
