@@ -56,6 +56,14 @@ def test_create_or_upsert(spark, tmp_path):
     assert got == [("a", 2, dt.date(2022, 1, 2)), ("b", 3, dt.date(2022, 1, 2))]
 
 
+def test_writing_tasks_hold_whole_partitions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(0, 6000, 1, 8).withColumn("load_date", F.expr("date_add(DATE'2022-01-01', int(id % 3))"))
+    io.write_table(rows, path)
+    assert {len(list(d.glob("*.parquet"))) for d in (tmp_path / "t").glob("load_date=*")} == {1}
+    assert io.scan_table(spark, path).agg(F.count("*"), F.sum("id")).first()[:] == (6000, 5999 * 3000)
+
+
 def test_row_transforms(spark):
     df = spark.createDataFrame([("2021", "MAR", "1,5", "x")], "ANO string, MES string, VENDAS string, t string")
     audited = T.add_audit_columns(df, "2022-06-04 12:00:00")
