@@ -97,6 +97,22 @@ def test_reload_reaches_gold_and_rerun_changes_nothing(spark, layout):
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, gold), key=str)
 
 
+def test_reload_leaves_one_file_per_load_day(spark, layout):
+    # Earlier bronze rows are made up and come in eight parts, each with rows of every load day.
+    earlier = spark.range(0, 800, 1, 8).select(
+        F.lit("2020").alias("ANO"), F.lit("JAN").alias("MES"), F.lit("REGIÃO SUL").alias("GRANDE_REGIAO"),
+        F.lit("PARANÁ").alias("UNIDADE_DA_FEDERACAO"), F.concat(F.lit("P"), "id").alias("PRODUTO"), F.lit("1").alias("VENDAS"),
+        F.lit("x").alias("created_at"), F.expr("date_add(DATE'2022-01-01', int(id % 3))").alias("load_date"),
+    )
+    first = landed(spark, (1, "oil", OIL))
+    layers.refresh_all_layers(spark, first, layout, layers.FIRST_LOAD, feeds=["oil"], initial={"oil": earlier})
+    gold = layers.refresh_all_layers(spark, landed(spark, (3, "oil", RELOAD_OIL)), layout, layers.RELOAD, feeds=["oil"]).gold
+    assert gold.count() == 805
+    for path in (layout.path("bronze", "oil"), layout.path("silver"), layout.path("gold")):
+        days = [os.path.dirname(f) for f in spark.read.parquet(path).inputFiles()]
+        assert len(days) == len(set(days)) == 5
+
+
 def test_conflicting_batch_fails_feed_and_keeps_bronze(spark, layout):
     layers.refresh_all_layers(spark, landed(spark, (1, "oil", OIL)), layout, layers.FIRST_LOAD)
     clash = OIL + "2021;JAN;REGIÃO SUDESTE;SÃO PAULO;GASOLINA C;999\n"
