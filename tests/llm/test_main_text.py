@@ -79,10 +79,10 @@ class ArticleText(HTMLParser):
         self.blocks[-1] += data if self.inside else ""
 
 
-def test_pages_give_their_article(spark, sf0001):
-    html = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
+def test_pages_give_their_article(spark, sf001):
+    html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     wrong = 0
-    for r in page_texts(spark, sf0001).collect():
+    for r in page_texts(spark, sf001).collect():
         parser = ArticleText()
         parser.feed(html[r.page_id] or "")
         parser.close()
